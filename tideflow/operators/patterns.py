@@ -45,7 +45,7 @@ def _matches(df: DataFrame, key: Sequence[str], rows: Column) -> DataFrame:
     return df.select(*key, rows.alias("_m")).select(
         *key,
         F.transform("_m", lambda r: r["s"]).alias("seqs"),
-        F.col("_m")[0]["t"].alias("first_ts"),
+        F.get(F.col("_m"), 0)["t"].alias("first_ts"),
         F.element_at("_m", -1)["t"].alias("last_ts"),
     )
 
@@ -74,7 +74,7 @@ def strict_sequence(
     d = following(d, key, [time, tie], row, n - 1, "_next", chunking)
     ok = F.col(names[0]) & (F.size("_next") == n - 1)
     for i in range(1, n):
-        ok = ok & F.col("_next")[i - 1][names[i]]
+        ok = ok & F.get(F.col("_next"), i - 1)[names[i]]
     rows = F.concat(F.array(row), F.col("_next"))
     m = d.where(ok)
     if within is not None:
@@ -215,8 +215,8 @@ def optional_pair_then_next(
     d = following(d, key, [time, tie], _row(time, tie, ["_b"]), 1, "_n1", chunking)
     a_rows = d.where("_a").withColumn("_me", F.struct(F.col(time).alias("t"), F.col(tie).alias("s"), F.col("_n1").alias("n1")))
     a_rows = following(a_rows, key, [time, tie], F.col("_me"), 1, "_na", chunking)
-    a2 = F.col("_na")[0]
-    b = a2["n1"][0]
+    a2 = F.get(F.col("_na"), 0)
+    b = F.get(a2["n1"], 0)
     full = a_rows.where((F.size("_na") == 1) & (F.size(a2["n1"]) == 1) & b["_b"])
     rows = F.array(
         _row(time, tie),
@@ -257,7 +257,7 @@ def loop_then_next(
     for n in range(lo, hi + 1):
         members = F.concat(F.array(F.col("_me")), F.slice("_nl", 1, n - 1))
         last = F.element_at(members, -1)
-        nxt = last["n1"][0]
+        nxt = F.get(last["n1"], 0)
         ok = (F.size("_nl") >= n - 1) & (F.size(last["n1"]) == 1) & nxt["_x"]
         if greedy and n < hi:
             ok = ok & ~nxt["_l"]
