@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideflow.session import configure
+
 SCHEMAS = {
     # Water-level readings: arrival position, sensor name, event time (ms), level.
     "sensor_readings": "seq bigint, id string, ts bigint, vc int",
@@ -38,15 +40,31 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``<base_dir>/<name>.parquet`` with its declared schema."""
+    configure(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read one table as a stream of its files, with its declared schema."""
+    """Read one table as a stream of its files, with its declared schema.
+
+    A table stored as a folder of parts streams that folder; a table stored
+    as a single file streams its parent folder filtered to that file name.
+    """
+    configure(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))

@@ -1,0 +1,83 @@
+"""Batch-keyed snapshots for ``foreachBatch`` jobs that keep their own state.
+
+Spark replays a micro-batch with the same input after a failure.  A job
+that keeps state outside Spark's state store therefore stores every
+piece of state and output under the id of the batch that produced it:
+
+* ``state/<name>/b<batch>-<phase>-<uuid>``: state after that batch;
+* ``out/<name>/b<batch>-<phase>-<uuid>``: rows emitted by that batch.
+
+A batch reads the newest complete state from an earlier batch, so a
+replay computes the same result; readers take one complete folder per
+(batch, phase), so a replay that wrote twice is not counted twice.
+Phase 1 marks the end-of-input flush that follows the last batch.  No
+folder is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_DIR = re.compile(r"^b(\d+)-(\d)-[0-9a-f]+$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _complete(spark: SparkSession, path: str) -> dict[tuple[int, int], str]:
+    """Complete snapshot folders under ``path`` by (batch, phase)."""
+    jvm, p, fs = _fs(spark, path)
+    found: dict[tuple[int, int], str] = {}
+    if not fs.exists(p):
+        return found
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        m = _DIR.match(name)
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.setdefault((int(m.group(1)), int(m.group(2))), f"{path}/{name}")
+    return found
+
+
+class Snapshots:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _empty(self, schema: str) -> DataFrame:
+        return self.spark.createDataFrame([], schema)
+
+    def state_before(self, name: str, batch: int, phase: int, schema: str) -> DataFrame:
+        """The newest complete state written before (batch, phase)."""
+        found = {k: v for k, v in _complete(self.spark, f"{self.root}/state/{name}").items() if k < (batch, phase)}
+        if not found:
+            return self._empty(schema)
+        return self.spark.read.schema(schema).parquet(found[max(found)])
+
+    def has_state(self, name: str, batch: int, phase: int) -> bool:
+        return (batch, phase) in _complete(self.spark, f"{self.root}/state/{name}")
+
+    def last_state_id(self, name: str) -> tuple[int, int] | None:
+        found = _complete(self.spark, f"{self.root}/state/{name}")
+        return max(found) if found else None
+
+    def write_state(self, name: str, batch: int, phase: int, df: DataFrame) -> None:
+        df.write.parquet(f"{self.root}/state/{name}/b{batch:012d}-{phase}-{uuid.uuid4().hex}")
+
+    def emit(self, name: str, batch: int, phase: int, df: DataFrame) -> None:
+        df.write.parquet(f"{self.root}/out/{name}/b{batch:012d}-{phase}-{uuid.uuid4().hex}")
+
+    def has_output(self, name: str, batch: int, phase: int) -> bool:
+        return (batch, phase) in _complete(self.spark, f"{self.root}/out/{name}")
+
+    def output(self, name: str, schema: str) -> DataFrame:
+        """All rows emitted under ``name``, one copy per (batch, phase)."""
+        found = _complete(self.spark, f"{self.root}/out/{name}")
+        if not found:
+            return self._empty(schema)
+        return self.spark.read.schema(schema).parquet(*[found[k] for k in sorted(found)])
