@@ -133,7 +133,8 @@ def sensor_latest_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -
 
 
 SENSOR_LATEST_UPSERT_SQL = """
-SELECT id, arg_max(seq, (ts, seq)) AS seq, max(ts) AS ts, arg_max(vc, (ts, seq)) AS vc FROM sensor_readings GROUP BY id
+WITH b AS (SELECT id, arg_max({'seq': seq, 'ts': ts, 'vc': vc}, (ts, seq)) AS r FROM sensor_readings GROUP BY id)
+SELECT id, r.seq AS seq, r.ts AS ts, r.vc AS vc FROM b
 """
 
 
