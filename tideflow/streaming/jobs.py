@@ -247,6 +247,7 @@ def stream_sensor_window_counts(
     files_per_batch: int | None = None,
     size: int = 5000,
     delay: int = 3000,
+    flush: bool = True,
 ) -> DataFrame:
     """Per-sensor counts in 5 s windows under the shared per-row watermark
     (3 s delay), each window appended once with its final count when it
@@ -301,7 +302,7 @@ def stream_sensor_window_counts(
     src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
     run_available(src.writeStream.foreachBatch(lambda b, i: step(b, i, 0)), f"{root}/checkpoint")
     last = _final_batch(snaps, "open")
-    if last is not None:
+    if flush and last is not None:
         step(spark.createDataFrame([], "seq bigint, id string, ts bigint"), last, 1)
     return snaps.output("windows", "id string, window_start bigint, window_end bigint, cnt bigint")
 
@@ -353,6 +354,7 @@ def stream_rising_alarm(
     files_per_batch: int | None = None,
     hold: int = 5000,
     disorder: int = 7 * 3600 * 1000,
+    flush: bool = True,
 ) -> DataFrame:
     """Rising-level alarms from a stream of readings, written to a table.
 
@@ -401,7 +403,7 @@ def stream_rising_alarm(
     src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
     run_available(src.writeStream.foreachBatch(lambda b, i: step(b, i, 0)), f"{root}/checkpoint")
     last = _final_batch(snaps, "keys")
-    if last is not None:
+    if flush and last is not None:
         step(spark.createDataFrame([], buf_schema), last, 1)
     return snaps.output("alarms", "id string, alarm_ts bigint")
 
@@ -421,6 +423,7 @@ def stream_reconcile_orders(
     files_per_batch: int | None = None,
     within: int = 300,
     disorder: int = 3600,
+    flush: bool = True,
 ) -> DataFrame:
     """Match payments to receipts on transaction id within ``within``
     seconds, from two streams, reporting unmatched entries once their time
@@ -518,7 +521,7 @@ def stream_reconcile_orders(
 
     run_available(events.writeStream.foreachBatch(lambda b, i: step(b, i, 0)), f"{root}/checkpoint")
     last = _final_batch(snaps, "pay")
-    if last is not None:
+    if flush and last is not None:
         step(spark.createDataFrame([], events.schema), last, 1)
     return snaps.output(
         "rows", "tx_id string, order_id bigint, pay_time bigint, pay_channel string, receipt_time bigint, status string"
