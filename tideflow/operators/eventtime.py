@@ -131,9 +131,11 @@ def sessions(
     key = list(key)
     if chunking is None:
         chunking = plan_chunks(df, time)
-    prev = running(df, key, [time, tie], [Agg("_prev_t", "last", F.col(time), inclusive=False)], chunking)
+    # In (time, tie) order the previous row's time is the largest earlier
+    # time, and the latest session start is the largest one so far.
+    prev = running(df, key, [time, tie], [Agg("_prev_t", "max", F.col(time), inclusive=False)], chunking)
     starts = prev.withColumn(
         "_start", F.when(F.col("_prev_t").isNull() | (F.col(time) - F.col("_prev_t") > gap), F.col(time))
     ).drop("_prev_t")
-    res = running(starts, key, [time, tie], [Agg(out, "last", F.col("_start"))], chunking)
+    res = running(starts, key, [time, tie], [Agg(out, "max", F.col("_start"))], chunking)
     return res.drop("_start")

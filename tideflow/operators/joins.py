@@ -85,9 +85,19 @@ def reconcile(pay: DataFrame, receipts: DataFrame, within: int | None = None) ->
     ``pay``: tx_id, order_id, pay_time.  ``receipts``: tx_id, pay_channel,
     receipt_time.  Empty or NULL ids never match.
     """
-    p = pay.withColumn("_pk", F.when(F.col("tx_id") != "", F.col("tx_id")))
+    # Entries without an id get keys of their own that match nothing; a
+    # shared NULL key would send all of them to a single task.
+    p = pay.withColumn(
+        "_pk",
+        F.when(F.col("tx_id") != "", F.concat(F.lit("t:"), F.col("tx_id"))).otherwise(
+            F.concat_ws(":", F.lit("p"), F.col("order_id").cast("string"), F.col("pay_time").cast("string"))
+        ),
+    )
     r = receipts.withColumnRenamed("tx_id", "r_tx_id").withColumn(
-        "_rk", F.when(F.col("r_tx_id") != "", F.col("r_tx_id"))
+        "_rk",
+        F.when(F.col("r_tx_id") != "", F.concat(F.lit("t:"), F.col("r_tx_id"))).otherwise(
+            F.concat_ws(":", F.lit("r"), F.col("pay_channel"), F.col("receipt_time").cast("string"))
+        ),
     )
     cond = p["_pk"] == r["_rk"]
     if within is not None:

@@ -76,15 +76,14 @@ def running_distinct(df: DataFrame, entity: str, order: str, out: str) -> DataFr
     """Exact number of distinct ``entity`` values among the rows so far (all rows,
     not per key).
 
-    A row counts when it is its entity's first row; that flag comes from a
-    grouped minimum, so the scan itself is a global running sum.
+    A row counts when it is its entity's first row (no earlier row of the
+    entity: a chunked keyed count, safe for very active entities); the
+    distinct count is then a global running sum of that flag.
     """
-    first = df.groupBy(entity).agg(F.min(order).alias("_first_order"))
-    flagged = df.join(first, entity, "left").withColumn(
-        "_is_first", (F.col(order) == F.col("_first_order")).cast("bigint")
-    )
+    counted = running(df, [entity], [order], [Agg("_earlier", "count", F.lit(1), inclusive=False)])
+    flagged = counted.withColumn("_is_first", (F.col("_earlier") == 0).cast("bigint"))
     res = running(flagged, [], [order], [Agg(out, "sum", F.col("_is_first"))])
-    return res.drop("_first_order", "_is_first")
+    return res.drop("_earlier", "_is_first")
 
 
 def retract_changelog(df: DataFrame, key: Sequence[str], order: str, value: str, out: str) -> DataFrame:

@@ -29,8 +29,8 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CHUNK = 2_000_000
-MAX_CHUNKS = 100_000
+ROWS_PER_CHUNK = 1_000_000
+MAX_CHUNKS = 1_000_000
 ROWS_PER_CHUNK_CONF = "tideflow.scan.rowsPerChunk"
 
 _CHUNK = "_chunk"
@@ -46,7 +46,8 @@ class Chunking:
     count: int
 
     def expr(self) -> Column:
-        return F.floor((F.col(self.column) - F.lit(self.origin)) / F.lit(self.width)).cast("bigint")
+        # integral division; the column never lies below the origin (its minimum)
+        return F.expr(f"(CAST(`{self.column}` AS BIGINT) - {self.origin}) div {self.width}")
 
     @property
     def single(self) -> bool:
@@ -206,7 +207,9 @@ def running(
             for a in aggs
         ],
     )
-    order_key = F.struct(*[F.col(c) for c in order])
+    # A single order column keeps min_by/max_by on primitive types, which
+    # Spark aggregates with a hash table instead of sorting every row.
+    order_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
     totals = d.groupBy(*by, _CHUNK).agg(*[_chunk_total(a, order_key, descending).alias(f"_tot_{a.name}") for a in aggs])
     pw = Window.partitionBy(*by).orderBy(F.col(_CHUNK).desc() if descending else F.col(_CHUNK).asc())
     pw = pw.rowsBetween(Window.unboundedPreceding, -1)

@@ -227,9 +227,9 @@ def hourly_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """One reading per distinct level over all sensors, the latest arrival winning."""
-    df = _readings(spark, base_dir).where(F.col("vc").isNotNull())
-    best = df.groupBy("vc").agg(F.max_by(F.struct("seq", "id", "ts"), F.col("seq")).alias("b"))
-    return best.select("vc", "b.seq", "b.id", "b.ts")
+    df = _readings(spark, base_dir).where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
+    latest = df.groupBy("vc").agg(F.max("seq").alias("seq"))
+    return df.join(latest, ["vc", "seq"], "left_semi").select("vc", "seq", "id", "ts")
 
 
 DEDUP_BY_LEVEL_SQL = """
