@@ -137,6 +137,13 @@ def channel_behavior_count(spark: SparkSession, base_dir: str) -> DataFrame:
 CHANNEL_BEHAVIOR_COUNT_SQL = "SELECT channel, behavior, count(*) AS cnt FROM app_marketing GROUP BY ALL"
 
 
+def generated_channel_behavior_count(spark: SparkSession, rows: int, channels: list[str], seed: int = 0) -> DataFrame:
+    """Channel counts over a generated marketing event source."""
+    from tideflow.sources.generated import marketing_events
+
+    return count_by_channel(marketing_events(spark, rows, channels, seed=seed))
+
+
 def channel_behavior_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """App-store actions per hour of event time, channel and behaviour."""
     df = _marketing(spark, base_dir)

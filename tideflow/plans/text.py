@@ -23,6 +23,13 @@ def count_words(lines: DataFrame, line: str = "line") -> DataFrame:
     return words(lines.select(line), line).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def text_file_word_count(spark: SparkSession, path: str) -> DataFrame:
+    """Count each word over the lines of text files at ``path``."""
+    from tideflow.sources.files import read_text
+
+    return count_words(read_text(spark, path))
+
+
 def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count each word over all lines of the text table."""
     return count_words(read_table(spark, base_dir, "word_lines"))
