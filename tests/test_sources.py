@@ -104,3 +104,22 @@ def test_csv_value_quoting(spark):
     df = spark.createDataFrame([("a,b", 1, None), ('q"x', 2, 3), ("plain id", 3, 4)], "id string, ts bigint, vc int")
     got = [r.v for r in df.select(topics.csv_value([F.col("id"), F.col("ts"), F.col("vc")]).alias("v")).collect()]
     assert got == ['"a,b",1,', '"q""x",2,3', "plain id,3,4"]
+
+
+def test_name_length_inline_equals_registered(spark, sf01):
+    from tideflow.functions import udfs
+
+    name = udfs.register_name_length(spark, "name_length")
+    df = spark.read.parquet(f"{sf01}/sensor_readings.parquet").select("id")
+    res = df.select(udfs.name_length_inline(F.col("id")).alias("a"), udfs.call(name, F.col("id")).alias("b"))
+    assert res.where("a <> b").count() == 0
+
+
+def test_cli_runs_job_with_side_output(spark, sf01):
+    from tideflow import cli
+
+    out = tempfile.mkdtemp(prefix="tideflow-cli-")
+    cli.main(["rising_alarm", "--input", sf01, "--output", f"{out}/alarms", "--all-outputs", f"{out}/all"])
+    readings = spark.read.parquet(f"{sf01}/sensor_readings.parquet").count()
+    assert spark.read.parquet(f"{out}/all/output0").count() == readings
+    assert spark.read.parquet(f"{out}/alarms").count() == spark.read.parquet(f"{out}/all/output1").count() > 0

@@ -1,12 +1,18 @@
 """Command-line entry point: run one named job and write its result.
 
-    python -m tideflow.cli JOB --input DIR --output DIR [--work DIR]
+    python -m tideflow.cli JOB --input DIR --output DIR [--work DIR] [--all-outputs DIR]
+    python -m tideflow.cli ingest --format json|csv --topic-location DIR --table DIR \
+        --quarantine DIR --progress DIR [--kafka-servers HOSTS --kafka-topic NAME]
 
-``--input`` holds the event tables (``<name>.parquet``); the result is
-written as Parquet to ``--output``.  Streaming jobs keep their
-checkpoints, state and sink tables under ``--work`` (default: a new
+``--input`` holds the event tables (``<name>.parquet``), or text files
+for ``text_file_word_count``; the result is written as Parquet to
+``--output``.  Jobs with several outputs (main and side outputs such as
+passed-through readings and alarms, or counts and dropped rows) write
+each of them to ``--all-outputs``/``output<i>`` when given.  Streaming jobs keep
+their checkpoints, state and sink tables under ``--work`` (default: a new
 folder under ``spark.checkpoint.dir``); running them again with the same
-``--work`` resumes where they stopped.
+``--work`` resumes where they stopped.  ``ingest`` validates a sensor
+topic into a table by day plus a quarantine table, exactly once.
 """
 
 from __future__ import annotations
@@ -43,23 +49,64 @@ def find_job(name: str):
         fn = getattr(mod, name, None)
         if callable(fn) and not name.startswith("_"):
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            if params[:2] in (["spark", "base_dir"], ["spark", "path"]):
                 return fn
     raise SystemExit(f"unknown job {name!r}")
 
 
+def find_outputs(name: str):
+    for mod in MODULES:
+        fn = getattr(mod, f"{name}_outputs", None)
+        if callable(fn):
+            return fn
+    return None
+
+
+def ingest(argv: list[str]) -> None:
+    from tideflow.sources.topics import read_topic
+
+    ap = argparse.ArgumentParser(prog="tideflow.cli ingest")
+    ap.add_argument("--format", choices=["json", "csv"], required=True)
+    ap.add_argument("--topic-location", default=None)
+    ap.add_argument("--kafka-servers", default=None)
+    ap.add_argument("--kafka-topic", default=None)
+    ap.add_argument("--table", required=True)
+    ap.add_argument("--quarantine", required=True)
+    ap.add_argument("--progress", required=True)
+    args = ap.parse_args(argv)
+    spark = configure(SparkSession.builder.appName("tideflow-ingest").getOrCreate())
+    topic = stream_jobs.JSON_TOPIC if args.format == "json" else stream_jobs.CSV_TOPIC
+    options = {}
+    if args.kafka_servers:
+        options = {"kafka.bootstrap.servers": args.kafka_servers, "subscribe": args.kafka_topic or topic}
+    messages = read_topic(spark, args.topic_location, options, stream=True)
+    stream_jobs.ingest_topic(messages, args.kafka_topic or topic, args.format, args.table, args.quarantine, args.progress)
+
+
 def main(argv: list[str] | None = None) -> None:
+    import sys
+
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] == "ingest":
+        ingest(argv[1:])
+        return
     ap = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     ap.add_argument("job")
     ap.add_argument("--input", required=True)
     ap.add_argument("--output", required=True)
+    ap.add_argument("--all-outputs", default=None)
     ap.add_argument("--work", default=None)
     ap.add_argument("--files-per-batch", type=int, default=None)
     args = ap.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"tideflow-{args.job}").getOrCreate())
     fn = find_job(args.job)
+    outputs = find_outputs(args.job)
     if args.job in STREAMING:
         result = fn(spark, args.input, out_dir=args.work, files_per_batch=args.files_per_batch)
+    elif outputs is not None and args.all_outputs:
+        for i, part in enumerate(outputs(spark, args.input)):
+            part.write.mode("errorifexists").parquet(f"{args.all_outputs}/output{i}")
+        result = fn(spark, args.input)
     else:
         result = fn(spark, args.input)
     result.write.mode("errorifexists").parquet(args.output)

@@ -24,6 +24,13 @@ from pyspark.sql.functions import pandas_udf, udtf
 SALTS = 64
 
 
+@pandas_udf(T.IntegerType())
+def name_length_inline(s: pd.Series) -> pd.Series:
+    """Code-point length, as a vectorised function usable inline in
+    DataFrame expressions without registration."""
+    return s.str.len().astype("Int32")
+
+
 def register_name_length(spark: SparkSession, name: str = "name_length") -> str:
     """Number of Unicode code points of a string."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT RETURN char_length(s)")

@@ -120,21 +120,29 @@ def retract_changelog(df: DataFrame, key: Sequence[str], order: str, value: str,
 
 
 def _top_k_fold(k: int, order: str, value: str, keep: list[str]):
+    """Per group: the running top-k, returned as k nullable columns ``_t0..``."""
+
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
         seed = pdf["_seed"].iloc[0]
-        top = sorted([int(v) for v in seed], reverse=True) if seed is not None else []
-        out = []
-        for v in pdf[value].tolist():
-            if v is not None and not pd.isna(v):
+        top = sorted((int(v) for v in seed), reverse=True) if seed is not None else []
+        n = len(pdf)
+        cols = [[None] * n for _ in range(k)]
+        vals = pdf[value].tolist()
+        for i, v in enumerate(vals):
+            if v is not None and v == v:
                 v = int(v)
-                if len(top) < k or v > top[-1]:
+                if len(top) < k:
                     top.append(v)
                     top.sort(reverse=True)
-                    del top[k:]
-            out.append(list(top))
+                elif v > top[-1]:
+                    top[-1] = v
+                    top.sort(reverse=True)
+            for j, t in enumerate(top):
+                cols[j][i] = t
         res = pdf[keep].copy()
-        res["_top"] = out
+        for j in range(k):
+            res[f"_t{j}"] = pd.array(cols[j], dtype="Int32")
         return res
 
     return fold
@@ -177,12 +185,9 @@ def rolling_top_k(df: DataFrame, key: Sequence[str], order: str, value: str, k:
         seeded = d.join(seeds, key + ["_chunk"], "left")
     keep = key + [order]
     fields = {f.name: f for f in df.schema.fields}
-    fold_schema = T.StructType([fields[c] for c in keep] + [T.StructField(out, T.ArrayType(T.IntegerType()))])
-    fold = _top_k_fold(k, order, value, keep)
-
-    def fold_named(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fold(pdf).rename(columns={"_top": out})
-
-    return seeded.select(*key, "_chunk", order, value, "_seed").groupBy(*key, "_chunk").applyInPandas(
-        fold_named, fold_schema
+    tops = [f"_t{j}" for j in range(k)]
+    fold_schema = T.StructType([fields[c] for c in keep] + [T.StructField(t, T.IntegerType()) for t in tops])
+    folded = seeded.select(*key, "_chunk", order, value, "_seed").groupBy(*key, "_chunk").applyInPandas(
+        _top_k_fold(k, order, value, keep), fold_schema
     )
+    return folded.select(*keep, F.filter(F.array(*tops), lambda x: x.isNotNull()).alias(out))

@@ -204,10 +204,17 @@ SELECT seq, id, ts, vc, window_start, m AS max_seen FROM c WHERE cls = 'dropped'
 """
 
 
+def window_lateness_firings_outputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(firings, dropped readings)."""
+    c = _classified(spark, base_dir)
+    dropped = c.where(F.col("cls") == et.DROPPED).select("seq", "id", "ts", "vc", "window_start", "max_seen")
+    return et.window_firings(c, ["id"], "seq"), dropped
+
+
 def window_lateness_firings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Firings of 5 s per-sensor window counts: once when the watermark
     passes (or at the end), then again for each late reading."""
-    return et.window_firings(_classified(spark, base_dir), ["id"], "seq")
+    return window_lateness_firings_outputs(spark, base_dir)[0]
 
 
 WINDOW_LATENESS_FIRINGS_SQL = _CLASSES_SQL + """,

@@ -139,6 +139,7 @@ def read_topic(spark: SparkSession, location: str, options: dict | None = None,
     otherwise from a stored topic table at ``location``."""
     options = dict(options or {})
     if "kafka.bootstrap.servers" in options:
+        options.setdefault("startingOffsets", "earliest")
         reader = spark.readStream if stream else spark.read
         return reader.format("kafka").options(**options).load()
     reader = spark.readStream if stream else spark.read

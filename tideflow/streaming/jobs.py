@@ -156,6 +156,8 @@ def sensor_filter_copy(spark: SparkSession, base_dir: str, out_dir: str | None =
         "src_offset",
     )
     run_available(kept.writeStream.format("parquet").option("path", f"{root}/topic"), f"{root}/checkpoint")
+    aside = topics.quarantined(topics.parse_topic(msgs, CSV_TOPIC, "csv"))
+    run_available(aside.writeStream.format("parquet").option("path", f"{root}/aside"), f"{root}/checkpoint-aside")
     back = spark.read.parquet(f"{root}/topic")
     return back.select("src_partition", "src_offset", F.col("value").cast("string").alias("value"))
 
