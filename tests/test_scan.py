@@ -39,10 +39,16 @@ def model(rows, inclusive, descending):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=st.lists(ROW, min_size=1, max_size=40), width=st.integers(1, 9), inclusive=st.booleans(), descending=st.booleans())
-def test_running_equals_fold(spark, rows, width, inclusive, descending):
+@given(
+    rows=st.lists(ROW, min_size=1, max_size=40),
+    width=st.integers(1, 9),
+    hot_above=st.integers(0, 6),
+    inclusive=st.booleans(),
+    descending=st.booleans(),
+)
+def test_running_equals_fold(spark, rows, width, hot_above, inclusive, descending):
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "seq bigint, k string, v int")
-    chunking = Chunking("seq", 0, width, (len(rows) - 1) // width + 1)
+    chunking = Chunking("seq", 0, width, (len(rows) - 1) // width + 1, len(rows), hot_above)
     aggs = [Agg(n, n, F.col("v"), inclusive) for n in ("sum", "count", "max", "min", "first", "last")]
     res = running(df, ["k"], ["seq"], aggs, chunking, descending=descending)
     got = {r.seq: (r["sum"], r["count"], r["max"], r["min"], r["first"], r["last"]) for r in res.collect()}
@@ -50,10 +56,10 @@ def test_running_equals_fold(spark, rows, width, inclusive, descending):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=st.lists(ROW, min_size=1, max_size=40), width=st.integers(1, 7), k=st.integers(1, 4))
-def test_following_equals_lead(spark, rows, width, k):
+@given(rows=st.lists(ROW, min_size=1, max_size=40), width=st.integers(1, 7), k=st.integers(1, 4), hot_above=st.integers(0, 6))
+def test_following_equals_lead(spark, rows, width, k, hot_above):
     df = spark.createDataFrame([(i, key, v) for i, (key, v) in enumerate(rows)], "seq bigint, k string, v int")
-    chunking = Chunking("seq", 0, width, (len(rows) - 1) // width + 1)
+    chunking = Chunking("seq", 0, width, (len(rows) - 1) // width + 1, len(rows), hot_above)
     res = following(df, ["k"], ["seq"], F.col("seq"), k, "nxt", chunking)
     got = {r.seq: list(r.nxt) for r in res.collect()}
     want = {}
@@ -68,7 +74,7 @@ def test_unkeyed_scan_with_null_keys_and_many_chunks(spark):
     rnd = random.Random(7)
     rows = [(i, None if i % 5 == 0 else "k", rnd.randint(0, 100)) for i in range(300)]
     df = spark.createDataFrame(rows, "seq bigint, k string, v int")
-    chunking = Chunking("seq", 0, 11, 300 // 11 + 1)
+    chunking = Chunking("seq", 0, 11, 300 // 11 + 1, 300, 20)
     res = running(df, ["k"], ["seq"], [Agg("m", "max", F.col("v"), inclusive=False)], chunking)
     got = {r.seq: r.m for r in res.collect()}
     best: dict = {}
@@ -79,6 +85,7 @@ def test_unkeyed_scan_with_null_keys_and_many_chunks(spark):
 
 @pytest.mark.parametrize("rows_per_chunk", ["3", "1000000"])
 def test_plan_chunks_choice(spark, rows_per_chunk):
+    """The chunk count follows the row count."""
     from tideflow.operators.scan import plan_chunks
 
     spark.conf.set("tideflow.scan.rowsPerChunk", rows_per_chunk)
@@ -88,3 +95,14 @@ def test_plan_chunks_choice(spark, rows_per_chunk):
         spark.conf.unset("tideflow.scan.rowsPerChunk")
     assert c.origin == 0 and c.width * c.count >= 100
     assert (c.count > 1) == (rows_per_chunk == "3")
+
+
+def test_only_hot_keys_are_split(spark):
+    from tideflow.operators.scan import with_chunks
+
+    rows = [(i, "hot" if i % 4 else f"cold{i}", 1) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, v int")
+    chunked = with_chunks(df, ["k"], Chunking("seq", 0, 10, 20, 200, 10))
+    per_key = {r.k: r.n for r in chunked.groupBy("k").agg(F.countDistinct("_chunk").alias("n")).collect()}
+    assert per_key["hot"] == 20
+    assert all(n == 1 for k, n in per_key.items() if k != "hot")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideflow.operators.scan import Agg, Chunking, plan_chunks, running
+from tideflow.operators.scan import Agg, Chunking, plan_chunks, running, with_chunks
 
 
 def running_sum(
@@ -158,7 +158,10 @@ def rolling_top_k(df: DataFrame, key: Sequence[str], order: str, value: str, k:
     """
     key = list(key)
     chunking: Chunking = plan_chunks(df, order)
-    d = df.withColumn("_chunk", chunking.expr())
+    if chunking.single:
+        d = df.withColumn("_chunk", F.lit(0).cast("bigint"))
+    else:
+        d = with_chunks(df, key, chunking)
     if chunking.single:
         seeded = d.withColumn("_seed", F.lit(None).cast("array<int>"))
     else:

@@ -38,12 +38,18 @@ _CHUNK = "_chunk"
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks of equal width over an integer column that leads the row order."""
+    """Chunks of equal width over an integer column that leads the row order.
+
+    ``rows`` is the input's row count and ``rows_per_chunk`` the size a
+    chunk aims at; keys with no more rows than that are never split.
+    """
 
     column: str
     origin: int
     width: int
     count: int
+    rows: int = 0
+    rows_per_chunk: int = ROWS_PER_CHUNK
 
     def expr(self) -> Column:
         # integral division; the column never lies below the origin (its minimum)
@@ -69,7 +75,31 @@ def plan_chunks(df: DataFrame, column: str, rows_per_chunk: int | None = None) -
     lo, hi = int(math.floor(lo)), int(math.floor(hi))
     wanted = min(MAX_CHUNKS, max(1, -(-n // rows_per_chunk)))
     width = max(1, -(-(hi - lo + 1) // wanted))
-    return Chunking(column, lo, width, (hi - lo) // width + 1)
+    return Chunking(column, lo, width, (hi - lo) // width + 1, n, rows_per_chunk)
+
+
+def with_chunks(df: DataFrame, by: Sequence[str], chunking: Chunking, name: str = _CHUNK) -> DataFrame:
+    """Add the chunk id column.
+
+    Unkeyed scans chunk every row.  Keyed scans chunk only the keys that
+    hold more than ``rows_per_chunk`` rows; every other key keeps one chunk
+    (-1), so its scan is a plain window and the per-chunk table holds one
+    row for it.  The hot keys are found by a grouped count; there are at
+    most rows / rows_per_chunk of them, which bounds the broadcast table.
+    """
+    if not by:
+        return df.withColumn(name, chunking.expr())
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > chunking.rows_per_chunk).select(
+        *[F.col(k).alias(f"_hot{i}") for i, k in enumerate(by)], F.lit(True).alias("_is_hot")
+    )
+    cond = None
+    for i, k in enumerate(by):
+        c = df[k].eqNullSafe(hot[f"_hot{i}"])
+        cond = c if cond is None else cond & c
+    flagged = df.join(F.broadcast(hot), cond, "left")
+    chunk = F.when(F.col("_is_hot"), chunking.expr()).otherwise(F.lit(-1).cast("bigint"))
+    return flagged.withColumn(name, chunk).drop("_is_hot", *[f"_hot{i}" for i in range(len(by))])
 
 
 @dataclass(frozen=True)
@@ -198,7 +228,7 @@ def running(
                 for a in aggs
             ],
         )
-    d = df.withColumn(_CHUNK, chunking.expr())
+    d = with_chunks(df, by, chunking)
     w = Window.partitionBy(*by, _CHUNK).orderBy(*ordering)
     inside = d.select(
         "*",
@@ -246,7 +276,7 @@ def following(
         w = Window.partitionBy(*by).orderBy(*_order(order, False))
         leads = F.array(*[F.lead(row, i).over(w) for i in range(1, k + 1)])
         return df.withColumn(name, F.filter(leads, lambda x: x.isNotNull()))
-    d = df.withColumn(_CHUNK, chunking.expr())
+    d = with_chunks(df, by, chunking)
     w = Window.partitionBy(*by, _CHUNK).orderBy(*_order(order, False))
     leads = F.array(*[F.lead(row, i).over(w) for i in range(1, k + 1)])
     d = d.withColumn("_row", row).withColumn("_rn", F.row_number().over(w)).withColumn(
