@@ -47,10 +47,12 @@ def test_batch_job_matches_reference_sql(spark, sf01, fn, sql):
 
 @pytest.mark.parametrize("fn,sql", _pairs(BATCH_MODULES))
 def test_batch_job_on_odd_tables(spark, data_dir, fn, sql):
-    odd = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    odd = os.path.join(data_dir, "odd")
     assert_same(fn(spark, odd).toPandas(), duck(odd, sql))
 
 
 @pytest.mark.parametrize("fn,sql", STREAM_PAIRS)
-def test_stream_job_matches_reference_sql(spark, sf01, fn, sql):
-    assert_same(fn(spark, sf01).toPandas(), duck(sf01, sql))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_job_matches_reference_sql(spark, data_dir, folder, fn, sql):
+    base = os.path.join(data_dir, folder)
+    assert_same(fn(spark, base).toPandas(), duck(base, sql))

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tideflow.operators import alerts
 from tideflow.operators import eventtime as et
 from tideflow.operators.joins import reconcile
 from tideflow.plans.orders import pay_entries, receipt_entries
@@ -311,42 +312,7 @@ def stream_sensor_window_counts(
 
 # ------------------------------------------------------------ rising alarm
 
-_KEY_STATE = "id string, prev int, pending bigint"
-_ALARM_OUT = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("alarm_ts", T.LongType()),
-        T.StructField("prev", T.IntegerType()),
-        T.StructField("pending", T.LongType()),
-    ]
-)
-
-
-def _alarm_fold(horizon: int | None, hold: int):
-    def fold(key: tuple, rows: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
-        prev = None if st.empty or pd.isna(st["prev"].iloc[0]) else int(st["prev"].iloc[0])
-        pending = None if st.empty or pd.isna(st["pending"].iloc[0]) else int(st["pending"].iloc[0])
-        out = []
-        if not rows.empty:
-            for ts, vc in rows.sort_values(["ts", "seq"], kind="stable")[["ts", "vc"]].itertuples(index=False):
-                ts, vc = int(ts), int(vc)
-                if pending is not None and ts > pending:
-                    out.append(("alarm", key[0], pending, None, None))
-                    pending = None
-                if prev is None or vc > prev:
-                    if pending is None:
-                        pending = ts + hold
-                else:
-                    pending = None
-                prev = vc
-        if pending is not None and (horizon is None or pending <= horizon):
-            out.append(("alarm", key[0], pending, None, None))
-            pending = None
-        out.append(("state", key[0], None, prev, pending))
-        return pd.DataFrame(out, columns=["kind", "id", "alarm_ts", "prev", "pending"])
-
-    return fold
+_KEY_STATE = "id string, prev int, pending bigint, last_t bigint"
 
 
 def stream_rising_alarm(
@@ -361,12 +327,14 @@ def stream_rising_alarm(
     """Rising-level alarms from a stream of readings, written to a table.
 
     Readings are held until the largest event time seen has moved
-    ``disorder`` past them, then folded per sensor in (ts, seq) order from
-    the sensor's saved state (previous level, pending timer).  A pending
-    timer fires once every reading up to its time has been folded.  At the
-    end of the input the held readings are folded and pending timers fire.
-    Exact when no reading arrives more than ``disorder`` behind the
-    largest event time seen before it."""
+    ``disorder`` past them, then folded per sensor in (ts, seq) order,
+    continuing from the sensor's saved state (previous level, pending
+    timer).  A pending timer fires once every reading up to its time has
+    been folded.  At the end of the input the held readings are folded and
+    pending timers fire.  Exact when no reading arrives more than
+    ``disorder`` behind the largest event time seen before it.  The fold
+    is the JVM segment fold of ``rising_alarm_fold``, so no task holds a
+    whole sensor's readings."""
     root = _root(spark, "rising-alarm", out_dir)
     snaps = Snapshots(spark, root)
     buf_schema = "seq bigint, id string, ts bigint, vc int"
@@ -382,24 +350,16 @@ def stream_rising_alarm(
         rows = held.unionByName(new).cache()
         batch_max = new.agg(F.max("ts")).first()[0]
         m = max([v for v in (prev_m, batch_max) if v is not None], default=None)
-        horizon = None if phase == 1 else (m - disorder if m is not None else None)
-        if horizon is None and phase == 0:
-            ready, keep = rows.limit(0), rows
-        elif horizon is None:
-            ready, keep = rows, rows.limit(0)
+        if phase == 1:
+            horizon, ready, keep = None, rows, rows.limit(0)
         else:
+            horizon = m - disorder if m is not None else alerts.MIN_LONG
             ready, keep = rows.where(F.col("ts") <= horizon), rows.where(F.col("ts") > horizon)
-        folded = (
-            ready.groupBy("id")
-            .cogroup(keys.groupBy("id"))
-            .applyInPandas(_alarm_fold(horizon if phase == 0 else None, hold), _ALARM_OUT)
-            .cache()
-        )
-        snaps.emit("alarms", batch_id, phase, folded.where(F.col("kind") == "alarm").select("id", "alarm_ts"))
+        alarms, new_keys = alerts.rising_alarm_fold(ready, ["id"], "ts", "seq", "vc", hold, state=keys, horizon=horizon)
+        snaps.emit("alarms", batch_id, phase, alarms)
         snaps.write_state("max", batch_id, phase, spark.createDataFrame([(m,)], "m bigint"))
         snaps.write_state("held", batch_id, phase, keep)
-        snaps.write_state("keys", batch_id, phase, folded.where(F.col("kind") == "state").select("id", "prev", "pending"))
-        folded.unpersist()
+        snaps.write_state("keys", batch_id, phase, new_keys.select("id", "prev", "pending", "last_t"))
         rows.unpersist()
 
     src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
