@@ -7,11 +7,11 @@ with the same locations, a job resumes from its checkpoint: committed
 batches are not reprocessed and nothing is written twice.
 
 Jobs whose result Spark's own stateful operators give exactly use them:
-update-mode aggregation (counts, sums, distinct users), exactly-once file
-sinks (ingest, topic copy) and ``applyInPandasWithState`` (running word
-counts).  Jobs defined by the shared per-row watermark, or that must
-flush timers and open windows at the end of the input, run in
-``foreachBatch`` with their state stored per batch id
+update-mode aggregation (counts, sums, distinct users) and exactly-once
+file sinks (ingest, topic copy).  Jobs defined by arrival order or the
+shared per-row watermark, or that must flush timers and open windows at
+the end of the input, run in ``foreachBatch`` with their state stored
+per batch id
 (``tideflow.streaming.state``), so a replayed batch recomputes the same
 state and output.  Those jobs assume each micro-batch arrives after the
 previous one in arrival order (files are added in ``seq`` order).
@@ -19,20 +19,15 @@ previous one in arrival order (files are added in ``seq`` order).
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tideflow.operators import alerts
 from tideflow.operators import eventtime as et
 from tideflow.operators.joins import reconcile
 from tideflow.plans.orders import pay_entries, receipt_entries
-from tideflow.plans.text import words
+from tideflow.plans.text import running_word_count
 from tideflow.plans.topics import CSV_TOPIC, JSON_TOPIC, filter_copy
 from tideflow.session import run_dir
 from tideflow.sources import sinks, topics
@@ -190,49 +185,40 @@ def dedup_redelivered_readings(
 
 # --------------------------------------------------------------- word count
 
-_WORD_OUT = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-    ]
-)
-_WORD_STATE = T.StructType([T.StructField("total", T.LongType())])
-
-
-def _count_occurrences(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = state.get[0] if state.exists else 0
-    frames = [p for p in pdfs]
-    occ = pd.concat(frames).sort_values(["line_no", "pos"], kind="stable") if frames else pd.DataFrame(columns=["line_no", "pos"])
-    n = len(occ)
-    state.update((total + n,))
-    yield pd.DataFrame(
-        {
-            "line_no": occ["line_no"].astype("int64").to_numpy(),
-            "pos": occ["pos"].astype("int32").to_numpy(),
-            "word": [key[0]] * n,
-            "cnt": (total + pd.RangeIndex(1, n + 1)).astype("int64").to_numpy(),
-        }
-    )
-
 
 def streaming_word_count(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running count per word at each occurrence over a stream of lines.
 
-    Per word, the count so far is the group state; each micro-batch's
-    occurrences of the word are numbered on from it in (line_no, pos)
-    order.  Output is appended to an exactly-once file sink."""
+    Each micro-batch numbers its occurrences per word in (line_no, pos)
+    order with a chunked running count (a very frequent word is split
+    across tasks) and adds the word's total from earlier batches, kept as
+    per-word state stored per batch id."""
     root = _root(spark, "word-count", out_dir)
+    snaps = Snapshots(spark, root)
+    totals_schema = "word string, total bigint"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if snaps.has_state("totals", batch_id, 0):
+            return
+        totals = snaps.state_before("totals", batch_id, 0, totals_schema)
+        occ = running_word_count(batch.select("line_no", "line")).cache()
+        numbered = occ.join(totals, "word", "left").select(
+            "line_no", "pos", "word", (F.col("cnt") + F.coalesce(F.col("total"), F.lit(0))).alias("cnt")
+        )
+        snaps.emit("occurrences", batch_id, 0, numbered)
+        new_totals = (
+            totals.unionByName(occ.groupBy("word").agg(F.count(F.lit(1)).alias("total")))
+            .groupBy("word")
+            .agg(F.sum("total").alias("total"))
+        )
+        snaps.write_state("totals", batch_id, 0, new_totals)
+        occ.unpersist()
+
     lines = stream_table(spark, base_dir, "word_lines", files_per_batch)
-    occ = words(lines.select("line_no", "line")).select("line_no", "pos", "word")
-    counted = occ.groupBy("word").applyInPandasWithState(
-        _count_occurrences, _WORD_OUT, _WORD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(counted.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").select("line_no", "pos", "word", "cnt")
+    run_available(lines.writeStream.foreachBatch(step), f"{root}/checkpoint")
+    return snaps.output("occurrences", "line_no bigint, pos int, word string, cnt bigint")
 
 
 # ------------------------------------------------------- window counts
