@@ -100,9 +100,20 @@ def topic_csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_table_load(spark: SparkSession, base_dir: str, name: str = "sensor_readings_saved") -> DataFrame:
     """Save readings as a named catalog table (replacing an earlier one),
-    list it in the catalog and read it back by name."""
+    list it in the catalog and read it back by name.
+
+    Each run writes a new folder and registers it as an external table;
+    an earlier external table of that name is dropped first, which removes
+    only its catalog entry.  A managed table of that name is never
+    replaced, since dropping it would delete data this job did not write.
+    """
     df = read_table(spark, base_dir, "sensor_readings").select("seq", "id", "ts", "vc")
-    df.write.mode("overwrite").option("path", run_dir(spark, "catalog")).saveAsTable(name)
+    if spark.catalog.tableExists(name):
+        kind = next((t.tableType for t in spark.catalog.listTables() if t.name == name), None)
+        if kind != "EXTERNAL":
+            raise RuntimeError(f"table {name} exists and is not an external table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
+    df.write.mode("errorifexists").option("path", run_dir(spark, "catalog")).saveAsTable(name)
     listed = [t.name for t in spark.catalog.listTables()]
     if name not in listed:
         raise RuntimeError(f"table {name} not listed in the catalog")
