@@ -242,3 +242,17 @@ def test_reconciliation_statuses(spark):
 def test_java_split(spark, line, pieces):
     got = spark.createDataFrame([(line,)], "line string").select(java_split(F.col("line"), " ").alias("w")).first().w
     assert got == pieces
+
+
+def test_followed_by_any_within(spark):
+    df = frame(spark, [(S1, 0, 150), (S1, 1000, 10), (S1, 2000, 145), (S1, 2999, 50), (S1, 3000, 20), (S2, 100, 30)])
+    res = patterns.followed_by_any_within(df, ["id"], "ts", "seq", F.col("vc") >= 140, F.col("vc") < 60, 3000)
+    assert _seqs_to_ts(df, res) == [(0, 1000), (0, 2999), (2000, 2999), (2000, 3000)]
+
+
+def test_followed_by_first_and_until(spark):
+    df = frame(spark, [(S1, 0, 150), (S1, 1, 145), (S1, 2, 50), (S1, 3, 10), (S1, 4, 150), (S1, 5, 5)])
+    first = patterns.followed_by_first(df, ["id"], "ts", "seq", F.col("vc") >= 140, F.col("vc") < 20)
+    assert _seqs_to_ts(df, first) == [(0, 3), (1, 3), (4, 5)]
+    runs = patterns.times_or_more_within(df, ["id"], "ts", "seq", F.col("vc") >= 140, 2, 10, stop=F.col("vc") < 100)
+    assert _seqs_to_ts(df, runs) == [(0, 1)]

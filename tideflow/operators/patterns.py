@@ -65,11 +65,12 @@ def strict_sequence(
     than it.  A single condition is a one-stage pattern (a filter).
     """
     key = list(key)
+    if len(conds) == 1:
+        # a plain filter (NULL is false), so the condition reaches the scan
+        return _matches(df.where(conds[0]), key, F.array(_row(time, tie)))
     names = [f"_c{i}" for i in range(len(conds))]
     d = _flags(df, dict(zip(names, conds)))
     row = _row(time, tie, names)
-    if len(conds) == 1:
-        return _matches(d.where(F.col(names[0])), key, F.array(row))
     n = len(conds)
     d = following(d, key, [time, tie], row, n - 1, "_next", chunking)
     ok = F.col(names[0]) & (F.size("_next") == n - 1)
@@ -95,7 +96,7 @@ def relaxed_times(
     """``times(n)`` for each n in ``counts``: n successive matching rows of a
     key, non-matching rows between them skipped.  Every length is a match."""
     key = list(key)
-    hits = df.where(F.coalesce(cond, F.lit(False)))
+    hits = df.where(cond)
     row = _row(time, tie)
     k = max(counts) - 1
     d = following(hits, key, [time, tie], row, k, "_next", chunking)
@@ -116,13 +117,17 @@ def _bucketed_pairs(
     """Pairs (a, b) of one key with b at or after a in (t, s) order and
     ``b.t - a.t < within``; an equi-join on (key, time bucket)."""
     key = list(key)
-    a2 = a.select(*key, *same, "t", "s", F.floor(F.col("t") / within).alias("_bucket"))
+
+    def bucket(t):
+        return F.expr(f"(`{t}` - pmod(`{t}`, {within})) div {within}")
+
+    a2 = a.select(*key, *same, "t", "s", bucket("t").alias("_bucket"))
     b2 = b.select(
         *[F.col(k).alias(f"_b_{k}") for k in key],
         *[F.col(c).alias(f"_b_{c}") for c in same],
         F.col("t").alias("bt"),
         F.col("s").alias("bs"),
-        F.explode(F.array(F.floor(F.col("t") / within), F.floor(F.col("t") / within) - 1)).alias("_b_bucket"),
+        F.explode(F.array(bucket("t"), bucket("t") - 1)).alias("_b_bucket"),
     )
     cond = a2["_bucket"] == b2["_b_bucket"]
     for k in key:
@@ -152,7 +157,7 @@ def times_or_more_within(
     at a row are the prefixes of the matching rows in its time bound.
     """
     key = list(key)
-    d = df.select(*key, F.col(time).alias("t"), F.col(tie).alias("s"), F.coalesce(cond, F.lit(False)).alias("_h"))
+    d = df.where(cond).select(*key, F.col(time).alias("t"), F.col(tie).alias("s"), F.lit(True).alias("_h"))
     same: list[str] = []
     if stop is not None:
         d = df.select(
@@ -181,8 +186,11 @@ def followed_by_any_within(
     ``first`` row and a later ``then`` row of the same key less than
     ``within`` apart."""
     key = list(key)
-    base = df.select(*key, F.col(time).alias("t"), F.col(tie).alias("s"), F.coalesce(first, F.lit(False)).alias("_a"), F.coalesce(then, F.lit(False)).alias("_b"))
-    pairs = _bucketed_pairs(base.where("_a"), base.where("_b"), key, within, inclusive=False)
+
+    def side(cond: Column) -> DataFrame:
+        return df.where(cond).select(*key, F.col(time).alias("t"), F.col(tie).alias("s"))
+
+    pairs = _bucketed_pairs(side(first), side(then), key, within, inclusive=False)
     rows = F.array(F.struct(F.col("t"), F.col("s")), F.struct(F.col("bt").alias("t"), F.col("bs").alias("s")))
     return _matches(pairs, key, rows)
 
