@@ -137,6 +137,23 @@ def channel_behavior_count(spark: SparkSession, base_dir: str) -> DataFrame:
 CHANNEL_BEHAVIOR_COUNT_SQL = "SELECT channel, behavior, count(*) AS cnt FROM app_marketing GROUP BY ALL"
 
 
+def channel_behavior_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After each app-store action in arrival order, the number of actions
+    so far with its channel and behaviour (exactly as stored, NULL channel
+    a group of its own) — the per-event output of a running keyed count."""
+    from tideflow.operators.rolling import running_count
+
+    df = _marketing(spark, base_dir).select("seq", "channel", "behavior")
+    return running_count(df, ["channel", "behavior"], ["seq"], "cnt").select("seq", "channel", "behavior", "cnt")
+
+
+CHANNEL_BEHAVIOR_ROLLING_SQL = """
+SELECT seq, channel, behavior,
+       count(*) OVER (PARTITION BY channel, behavior ORDER BY seq ROWS UNBOUNDED PRECEDING) AS cnt
+FROM app_marketing
+"""
+
+
 def generated_channel_behavior_count(spark: SparkSession, rows: int, channels: list[str], seed: int = 0) -> DataFrame:
     """Channel counts over a generated marketing event source."""
     from tideflow.sources.generated import marketing_events
