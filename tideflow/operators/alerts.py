@@ -32,7 +32,7 @@ def rising_alarm_fold(
     hold: int,
     state: DataFrame | None = None,
     horizon: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rising-level alarms, continuing from saved per-key state.
 
     Per key, rows with a value are taken in (time, tie) order.  A rise
@@ -46,7 +46,9 @@ def rising_alarm_fold(
     enters the fold as a virtual first row.  Timers still pending after a
     key's last row fire when ``horizon`` is None (end of input) or when
     they are at or before ``horizon``; otherwise they are returned in the
-    new state.  Returns (alarms: key columns + ``alarm_ts``, new state).
+    new state.  Returns (alarms: key columns + ``alarm_ts``, new state, the
+    per-segment fold both are derived from — persist it when both are
+    used, so the fold runs once).
 
     A non-rise clears all state, so the rows split into independent
     segments (rises ended by one non-rise).  Each segment is folded with a
@@ -112,7 +114,7 @@ def rising_alarm_fold(
         F.max_by("_pending", "_seg").alias("pending"),
         F.max("_last_t").alias("last_t"),
     )
-    return alarms, new_state
+    return alarms, new_state, folded
 
 
 def rising_alarms(
@@ -120,7 +122,7 @@ def rising_alarms(
 ) -> DataFrame:
     """All rising-level alarms of a complete input (see ``rising_alarm_fold``);
     timers still pending after a key's last row fire."""
-    alarms, _ = rising_alarm_fold(df, key, time, tie, value, hold)
+    alarms, _, _ = rising_alarm_fold(df, key, time, tie, value, hold)
     return alarms.withColumnRenamed("alarm_ts", out)
 
 

@@ -341,11 +341,15 @@ def stream_rising_alarm(
         else:
             horizon = m - disorder if m is not None else alerts.MIN_LONG
             ready, keep = rows.where(F.col("ts") <= horizon), rows.where(F.col("ts") > horizon)
-        alarms, new_keys = alerts.rising_alarm_fold(ready, ["id"], "ts", "seq", "vc", hold, state=keys, horizon=horizon)
+        alarms, new_keys, segments = alerts.rising_alarm_fold(
+            ready, ["id"], "ts", "seq", "vc", hold, state=keys, horizon=horizon
+        )
+        segments.persist()
         snaps.emit("alarms", batch_id, phase, alarms)
         snaps.write_state("max", batch_id, phase, spark.createDataFrame([(m,)], "m bigint"))
         snaps.write_state("held", batch_id, phase, keep)
         snaps.write_state("keys", batch_id, phase, new_keys.select("id", "prev", "pending", "last_t"))
+        segments.unpersist()
         rows.unpersist()
 
     src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
