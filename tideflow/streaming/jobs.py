@@ -35,11 +35,37 @@ from tideflow.sources.tables import stream_table
 from tideflow.streaming.state import Snapshots
 
 STREAM_TIMEOUT_S = 1800
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = STREAM_TIMEOUT_S) -> None:
-    """Run a streaming query over all input available now, then stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    timeout_s: int = STREAM_TIMEOUT_S,
+    large_state_session: SparkSession | None = None,
+) -> None:
+    """Run a streaming query over all input available now, then stop.
+
+    With ``large_state_session`` the query keeps its state in RocksDB (on
+    local disk, not the executor heap), for state that grows with the
+    data.  The provider is fixed when the query first starts and recorded
+    in its checkpoint.
+    """
+    spark = large_state_session
+    large_state = spark is not None
+    previous = None
+    if large_state:
+        previous = spark.conf.get(STATE_STORE_CONF, None)
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if large_state:
+            if previous is None:
+                spark.conf.unset(STATE_STORE_CONF)
+            else:
+                spark.conf.set(STATE_STORE_CONF, previous)
     try:
         if not q.awaitTermination(timeout_s):
             raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
@@ -57,7 +83,7 @@ def _root(spark: SparkSession, name: str, out_dir: str | None) -> str:
 # ------------------------------------------------------ keyed update tables
 
 
-def _upsert_job(updates: DataFrame, key: list[str], schema: str, root: str) -> DataFrame:
+def _upsert_job(updates: DataFrame, key: list[str], schema: str, root: str, large_state: bool = False) -> DataFrame:
     """Stream update-mode rows into a keyed table; the newest batch wins."""
     spark = updates.sparkSession
     table = f"{root}/table"
@@ -66,7 +92,11 @@ def _upsert_job(updates: DataFrame, key: list[str], schema: str, root: str) -> D
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sinks.merge_latest(spark, table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), key, ["_batch"], full_schema)
 
-    run_available(updates.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/checkpoint")
+    run_available(
+        updates.writeStream.outputMode("update").foreachBatch(upsert),
+        f"{root}/checkpoint",
+        large_state_session=spark if large_state else None,
+    )
     return sinks.read_keyed(spark, table, full_schema).drop("_batch")
 
 
@@ -96,7 +126,7 @@ def stream_unique_visitors(
     src = stream_table(spark, base_dir, "user_behavior", files_per_batch)
     seen = src.where(F.col("behavior") == "pv").dropDuplicates(["user_id"])
     agg = seen.groupBy().agg(F.count(F.lit(1)).alias("uv"))
-    table = _upsert_job(agg, [], "uv bigint", _root(spark, "unique-visitors", out_dir))
+    table = _upsert_job(agg, [], "uv bigint", _root(spark, "unique-visitors", out_dir), large_state=True)
     return spark.range(1).join(table, how="left").select(F.coalesce(F.col("uv"), F.lit(0)).alias("uv"))
 
 
@@ -178,7 +208,9 @@ def dedup_redelivered_readings(
         if not snaps.has_output("firsts", batch_id, 0):
             snaps.emit("firsts", batch_id, 0, batch)
 
-    run_available(firsts.writeStream.outputMode("update").foreachBatch(log), f"{root}/checkpoint")
+    run_available(
+        firsts.writeStream.outputMode("update").foreachBatch(log), f"{root}/checkpoint", large_state_session=spark
+    )
     out = snaps.output("firsts", "id string, ts bigint, vc int, seq bigint")
     return out.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq")).select("seq", "id", "ts", "vc")
 
