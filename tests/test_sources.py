@@ -123,3 +123,18 @@ def test_cli_runs_job_with_side_output(spark, sf01):
     readings = spark.read.parquet(f"{sf01}/sensor_readings.parquet").count()
     assert spark.read.parquet(f"{out}/all/output0").count() == readings
     assert spark.read.parquet(f"{out}/alarms").count() == spark.read.parquet(f"{out}/all/output1").count() > 0
+
+
+def test_generated_event_stream(spark):
+    out = tempfile.mkdtemp(prefix="tideflow-gen-")
+    s = generated.marketing_event_stream(spark, 100, ["a", "b", "c"], users=50, seed=1)
+    q = s.writeStream.format("parquet").option("path", f"{out}/rows").option("checkpointLocation", f"{out}/ck")
+    q = q.trigger(availableNow=True).start()
+    try:
+        assert q.awaitTermination(120)
+    finally:
+        if q.isActive:
+            q.stop()
+    df = spark.read.parquet(f"{out}/rows")
+    assert df.count() == 100
+    assert df.where("user_id < 0 OR user_id >= 50 OR channel NOT IN ('a', 'b', 'c')").count() == 0

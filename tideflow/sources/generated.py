@@ -24,7 +24,9 @@ def _pick(options: Sequence[str], h: Column) -> Column:
     return F.element_at(arr, (F.pmod(h, F.lit(len(options))) + 1).cast("int"))
 
 
-def _fields(ids: Column, seed: int, users: int, channels: Sequence[str], start_ms: int, step_ms: int) -> list[Column]:
+def _fields(
+    ids: Column, seed: int, users: int, channels: Sequence[str], start_ms: int, step_ms: int, ts: Column | None = None
+) -> list[Column]:
     def h(salt: int) -> Column:
         # pmod of the hash is never negative, so no absolute value (which
         # would overflow on the smallest long) is needed
@@ -35,7 +37,7 @@ def _fields(ids: Column, seed: int, users: int, channels: Sequence[str], start_m
         F.pmod(h(1), F.lit(users)).alias("user_id"),
         _pick(BEHAVIORS, h(2)).alias("behavior"),
         _pick(channels, h(3)).alias("channel"),
-        (F.lit(start_ms) + ids * F.lit(step_ms) + F.pmod(h(4), F.lit(step_ms))).alias("ts"),
+        (ts if ts is not None else F.lit(start_ms) + ids * F.lit(step_ms) + F.pmod(h(4), F.lit(step_ms))).alias("ts"),
     ]
 
 
@@ -62,5 +64,4 @@ def marketing_event_stream(
     """An endless stream of marketing events, ``rows_per_batch`` per micro-batch."""
     configure(spark)
     src = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
-    ms = F.unix_millis(F.col("timestamp"))
-    return src.select(*_fields(F.col("value"), seed, users, channels, 0, 1)).withColumn("ts", ms)
+    return src.select(*_fields(F.col("value"), seed, users, channels, 0, 1, ts=F.unix_millis(F.col("timestamp"))))
