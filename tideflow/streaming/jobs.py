@@ -488,6 +488,7 @@ def stream_reconcile_orders(
             )
             wait_pay = pays.join(final_pay.select("order_id", "tx_id"), ["order_id", "tx_id"], "left_anti")
             wait_rec = recs.join(final_rec.select("tx_id", "pay_channel", "receipt_time"), ["tx_id", "pay_channel", "receipt_time"], "left_anti")
+        final_pay, final_rec = final_pay.cache(), final_rec.cache()
         snaps.emit("rows", batch_id, phase, reconcile(final_pay, final_rec, within=within))
         keep_after = None if horizon is None else horizon - 2 * disorder
         new_done_pay = done_pay.unionByName(final_pay.select("order_id", "tx_id", F.col("pay_time").alias("t")))
@@ -500,7 +501,7 @@ def stream_reconcile_orders(
         snaps.write_state("done_rec", batch_id, phase, new_done_rec)
         snaps.write_state("rec", batch_id, phase, wait_rec.select("tx_id", "receipt_time", "pay_channel"))
         snaps.write_state("pay", batch_id, phase, wait_pay.select("order_id", "tx_id", "pay_time"))
-        for cached in (batch, pays, recs):
+        for cached in (batch, pays, recs, final_pay, final_rec):
             cached.unpersist()
 
     run_available(events.writeStream.foreachBatch(lambda b, i: step(b, i, 0)), f"{root}/checkpoint")
