@@ -68,3 +68,9 @@ def test_scan_reads_only_needed_columns(spark, sf01):
 def test_pattern_condition_reaches_scan(spark, sf01):
     text = plan_text(patterns.cep_single(spark, sf01))
     assert "GreaterThanOrEqual(vc,140)" in text
+
+
+@pytest.mark.parametrize("fn", [clicks.hot_items_hourly_top3, sensors.udtaf_top2], ids=["hot_items", "top2"])
+def test_top_k_limited_before_shuffle(spark, sf01, fn):
+    text = plan_text(fn(spark, sf01))
+    assert "WindowGroupLimit" in text and "Partial" in text
