@@ -7,12 +7,11 @@ a path it did not create in the same call.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.operators.scan import Agg, running
+from tideflow.sources.snapshots import Snapshots
 
 
 def delimited_line(cols: list[Column], sep: str) -> Column:
@@ -56,30 +55,18 @@ def row_positions(df: DataFrame, order: str, out: str = "_pos") -> DataFrame:
 
 # ------------------------------------------------------------ keyed tables
 
-_VERSION = re.compile(r"v=(\d+)$")
-
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    found = []
-    for st in fs.listStatus(p):
-        m = _VERSION.search(st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def _versions(spark: SparkSession, path: str) -> Snapshots:
+    return Snapshots(spark, path)
 
 
 def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The current content of a keyed table (its newest complete version)."""
-    versions = _versions(spark, path)
-    if not versions:
+    """The current content of a keyed table (its newest committed version)."""
+    snaps = _versions(spark, path)
+    last = snaps.last_state_id("table")
+    if last is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]:08d}")
+    return snaps.state_before("table", last[0] + 1, 0, schema)
 
 
 def merge_latest(
@@ -94,10 +81,10 @@ def merge_latest(
     """
     rank = F.struct(*[F.col(c) for c in order])
     cols = [c.split()[0] for c in schema.split(",")]
+    snaps = _versions(spark, path)
+    last = snaps.last_state_id("table")
     current = read_keyed(spark, path, schema).select(*cols)
     both = current.unionByName(batch.select(*cols))
     merged = both.groupBy(*key).agg(F.max_by(F.struct(*cols), rank).alias("_r")).select("_r.*")
-    versions = _versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(f"{path}/v={nxt:08d}")
+    snaps.write_state("table", (last[0] + 1) if last else 1, 0, merged)
     return read_keyed(spark, path, schema)

@@ -5,6 +5,8 @@ Schemas are fixed when a job is built and never inferred from the data.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tideflow.session import configure
@@ -47,11 +49,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+def _is_single_file(path: str) -> bool:
+    """True for a table stored as one local file; tables on distributed
+    storage are folders of parts."""
+    local = path[len("file:") :] if path.startswith("file:") else path
+    if "://" in local:
+        return False
+    return os.path.isfile(local)
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,6 +69,6 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(base_dir, name)
-    if _is_dir(spark, path):
+    if not _is_single_file(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))

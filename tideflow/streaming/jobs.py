@@ -12,7 +12,7 @@ file sinks (ingest, topic copy).  Jobs defined by arrival order or the
 shared per-row watermark, or that must flush timers and open windows at
 the end of the input, run in ``foreachBatch`` with their state stored
 per batch id
-(``tideflow.streaming.state``), so a replayed batch recomputes the same
+(``tideflow.sources.snapshots``), so a replayed batch recomputes the same
 state and output.  Those jobs assume each micro-batch arrives after the
 previous one in arrival order (files are added in ``seq`` order).
 """
@@ -32,7 +32,7 @@ from tideflow.plans.topics import CSV_TOPIC, JSON_TOPIC, filter_copy
 from tideflow.session import run_dir
 from tideflow.sources import sinks, topics
 from tideflow.sources.tables import stream_table
-from tideflow.streaming.state import Snapshots
+from tideflow.sources.snapshots import Snapshots
 
 STREAM_TIMEOUT_S = 1800
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
