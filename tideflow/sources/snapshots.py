@@ -9,7 +9,9 @@ piece of state and output under the id of the batch that produced it:
 
 A folder counts only once a row naming it has been appended to the
 ``commits`` table, after the folder was fully written; a write that
-failed half-way is never read.  A batch reads the newest committed state
+failed half-way is never read.  A step may commit all its folders with
+one append (``begin`` ... ``commit``), so its state and output appear
+together.  A batch reads the newest committed state
 from an earlier batch, so a replay computes the same result, and readers
 take one committed folder per (batch, phase), so a replay that wrote
 twice is not counted twice.  Phase 1 marks the end-of-input flush that
@@ -31,6 +33,18 @@ class Snapshots:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: list[tuple] | None = None
+
+    def begin(self) -> None:
+        """Collect the commits of the following writes until ``commit``, so
+        that a step's state and output become visible together."""
+        self._pending = []
+
+    def commit(self) -> None:
+        rows, self._pending = self._pending or [], None
+        if rows:
+            commits = self.spark.createDataFrame(rows, _COMMITS_SCHEMA)
+            commits.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
     def _committed(self, kind: str, name: str) -> dict[tuple[int, int], str]:
         try:
@@ -46,8 +60,12 @@ class Snapshots:
     def _write(self, kind: str, name: str, batch: int, phase: int, df: DataFrame) -> None:
         folder = f"{self.root}/{kind}/{name}/b{batch:012d}-{phase}-{uuid.uuid4().hex}"
         df.write.parquet(folder)
-        commit = self.spark.createDataFrame([(kind, name, batch, phase, folder)], _COMMITS_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        if self._pending is not None:
+            self._pending.append((kind, name, batch, phase, folder))
+        else:
+            self.begin()
+            self._pending.append((kind, name, batch, phase, folder))
+            self.commit()
 
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema)

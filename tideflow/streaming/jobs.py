@@ -234,6 +234,7 @@ def streaming_word_count(
     def step(batch: DataFrame, batch_id: int) -> None:
         if snaps.has_state("totals", batch_id, 0):
             return
+        snaps.begin()
         totals = snaps.state_before("totals", batch_id, 0, totals_schema)
         occ = running_word_count(batch.select("line_no", "line")).cache()
         numbered = occ.join(totals, "word", "left").select(
@@ -246,6 +247,7 @@ def streaming_word_count(
             .agg(F.sum("total").alias("total"))
         )
         snaps.write_state("totals", batch_id, 0, new_totals)
+        snaps.commit()
         occ.unpersist()
 
     lines = stream_table(spark, base_dir, "word_lines", files_per_batch)
@@ -287,6 +289,7 @@ def stream_sensor_window_counts(
     def step(batch: DataFrame, batch_id: int, phase: int = 0) -> None:
         if snaps.has_state("open", batch_id, phase):
             return
+        snaps.begin()
         prev_open = snaps.state_before("open", batch_id, phase, open_schema)
         prev_max = snaps.state_before("max", batch_id, phase, max_schema).first()
         prev_m = prev_max["m"] if prev_max else None
@@ -316,6 +319,7 @@ def stream_sensor_window_counts(
         )
         snaps.write_state("max", batch_id, phase, spark.createDataFrame([(m,)], max_schema))
         snaps.write_state("open", batch_id, phase, merged.where(~closes))
+        snaps.commit()
         merged.unpersist()
         if phase == 0:
             rows.unpersist()
@@ -360,6 +364,7 @@ def stream_rising_alarm(
     def step(batch: DataFrame, batch_id: int, phase: int = 0) -> None:
         if snaps.has_state("keys", batch_id, phase):
             return
+        snaps.begin()
         keys = snaps.state_before("keys", batch_id, phase, _KEY_STATE)
         held = snaps.state_before("held", batch_id, phase, buf_schema)
         prev_max = snaps.state_before("max", batch_id, phase, "m bigint").first()
@@ -381,6 +386,7 @@ def stream_rising_alarm(
         snaps.write_state("max", batch_id, phase, spark.createDataFrame([(m,)], "m bigint"))
         snaps.write_state("held", batch_id, phase, keep)
         snaps.write_state("keys", batch_id, phase, new_keys.select("id", "prev", "pending", "last_t"))
+        snaps.commit()
         segments.unpersist()
         rows.unpersist()
 
@@ -437,6 +443,7 @@ def stream_reconcile_orders(
     def step(batch: DataFrame, batch_id: int, phase: int = 0) -> None:
         if snaps.has_state("pay", batch_id, phase):
             return
+        snaps.begin()
         pend_pay = snaps.state_before("pay", batch_id, phase, _PAY)
         pend_rec = snaps.state_before("rec", batch_id, phase, _REC)
         done_pay = snaps.state_before("done_pay", batch_id, phase, _DONE_PAY)
@@ -501,6 +508,7 @@ def stream_reconcile_orders(
         snaps.write_state("done_rec", batch_id, phase, new_done_rec)
         snaps.write_state("rec", batch_id, phase, wait_rec.select("tx_id", "receipt_time", "pay_channel"))
         snaps.write_state("pay", batch_id, phase, wait_pay.select("order_id", "tx_id", "pay_time"))
+        snaps.commit()
         for cached in (batch, pays, recs, final_pay, final_rec):
             cached.unpersist()
 
