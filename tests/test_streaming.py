@@ -101,3 +101,20 @@ def test_ingest_resume_writes_each_message_once(spark, sf01, scratch):
 def test_order_timeout_side_outputs(spark, sf01):
     paid, late = orders.order_timeout_outputs(spark, sf01)
     assert paid.join(late, "order_id").count() == 0
+
+
+def test_cli_ingest_from_stored_topic(spark, sf01, scratch):
+    from tideflow import cli
+    from tideflow.plans import topics
+
+    data = f"{scratch}/data"
+    split_tables(sf01, data, ["sensor_messages"], 2)
+    out = f"{scratch}/out"
+    args = ["ingest", "--format", "csv", "--topic-location", f"{data}/sensor_messages.parquet",
+            "--table", f"{out}/table", "--quarantine", f"{out}/bad", "--progress", f"{out}/progress"]
+    cli.main(args)
+    cli.main(args)
+    got = spark.read.parquet(f"{out}/table").select("partition", "offset", "id", "ts", "vc", "event_date").toPandas()
+    assert_same(got, topics.sensor_csv_ingest(spark, sf01).toPandas())
+    total = spark.read.parquet(f"{sf01}/sensor_messages.parquet").where("topic = 'sensor-csv'").count()
+    assert len(got) + spark.read.parquet(f"{out}/bad").count() == total
