@@ -40,26 +40,24 @@ def scratch():
     return tempfile.mkdtemp(prefix="tideflow-test-")
 
 
+def distinct_viewers(spark, base):
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(f"{base}/user_behavior.parquet")
+    return df.where(F.col("behavior") == "pv").agg(F.count_distinct("user_id").alias("uv"))
+
+
 CASES = [
     ("sensor_readings", jobs.stream_sensor_window_counts, windows.tumbling_window_count),
     ("sensor_readings", jobs.stream_rising_alarm, sensors.rising_alarm),
     ("sensor_readings", jobs.dedup_redelivered_readings, sensors.dedup_redelivered_readings),
     ("sensor_readings", jobs.table_group_sum, sensors.table_group_sum),
     ("app_marketing", jobs.stream_channel_behavior_count, clicks.channel_behavior_count),
-    ("user_behavior", jobs.stream_unique_visitors, clicks.page_view_count),
+    ("user_behavior", jobs.stream_unique_visitors, distinct_viewers),
     ("word_lines", jobs.streaming_word_count, text.streaming_word_count),
 ]
 
 
-def _batch_of(batch_fn, spark, sf01):
-    if batch_fn is clicks.page_view_count:
-        from pyspark.sql import functions as F
-
-        df = spark.read.parquet(f"{sf01}/user_behavior.parquet")
-        return df.where(F.col("behavior") == "pv").agg(F.count_distinct("user_id").alias("uv"))
-    return batch_fn(spark, sf01)
-
-
 @pytest.mark.parametrize("table,stream_fn,batch_fn", CASES, ids=[c[1].__name__ for c in CASES])
 def test_many_batches_then_resume(spark, sf01, scratch, table, stream_fn, batch_fn):
     data = f"{scratch}/data"
@@ -69,7 +67,7 @@ def test_many_batches_then_resume(spark, sf01, scratch, table, stream_fn, batch_
     stream_fn(spark, data, out_dir=out, files_per_batch=1, **kwargs)
     split_tables(sf01, data, [table], PARTS)
     got = stream_fn(spark, data, out_dir=out, files_per_batch=1).toPandas()
-    want = _batch_of(batch_fn, spark, sf01).toPandas()
+    want = batch_fn(spark, sf01).toPandas()
     assert_same(got[list(want.columns)], want)
 
 

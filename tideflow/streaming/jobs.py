@@ -11,9 +11,8 @@ update-mode aggregation (counts, sums, distinct users) and exactly-once
 file sinks (ingest, topic copy).  Jobs defined by arrival order or the
 shared per-row watermark, or that must flush timers and open windows at
 the end of the input, run in ``foreachBatch`` with their state stored
-per batch id
-(``tideflow.sources.snapshots``), so a replayed batch recomputes the same
-state and output.  Those jobs assume each micro-batch arrives after the
+per batch id (``tideflow.sources.snapshots``), so a replayed batch
+recomputes the same state and output.  Those jobs assume each micro-batch arrives after the
 previous one in arrival order (files are added in ``seq`` order).
 """
 
