@@ -5,7 +5,7 @@
 * ``register_split_pieces``: one value in, many rows out (SQL table
   function, usable with ``LATERAL``).
 * ``register_mean``: many rows in, one value out.  Accumulation uses
-  Spark's partial aggregation (sum and count per key and salt); the
+  Spark's partial aggregation (sum and count per key and map task); the
   registered pandas aggregate merges those accumulators and returns the
   mean, so no group ever holds more than ``SALTS`` rows.
 * ``register_top2``: many rows in, many out, a Python table function over
@@ -71,7 +71,9 @@ def register_mean(spark: SparkSession, name: str = "mean_of") -> str:
 def mean_by(df: DataFrame, key: list[str], value: str, out: str, fn: str = "mean_of") -> DataFrame:
     """Per key, the mean of non-null ``value`` as a double (NULL when none),
     through the registered aggregate ``fn``."""
-    partial = df.groupBy(*key, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SALTS)).alias("_salt")).agg(
+    # one accumulator per key and map task (at most SALTS per key); the task
+    # id is fixed for a task, so a re-run task rebuilds the same ones
+    partial = df.groupBy(*key, F.pmod(F.spark_partition_id(), F.lit(SALTS)).alias("_salt")).agg(
         F.sum(value).alias("_sum"), F.count(value).alias("_cnt")
     )
     return partial.groupBy(*key).agg(F.call_function(fn, F.col("_sum"), F.col("_cnt")).alias(out))
