@@ -60,9 +60,9 @@ def _versions(spark: SparkSession, path: str) -> Snapshots:
     return Snapshots(spark, path)
 
 
-def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, schema: str, snaps: Snapshots | None = None) -> DataFrame:
     """The current content of a keyed table (its newest committed version)."""
-    snaps = _versions(spark, path)
+    snaps = snaps or _versions(spark, path)
     last = snaps.last_state_id("table")
     if last is None:
         return spark.createDataFrame([], schema)
@@ -83,8 +83,8 @@ def merge_latest(
     cols = [c.split()[0] for c in schema.split(",")]
     snaps = _versions(spark, path)
     last = snaps.last_state_id("table")
-    current = read_keyed(spark, path, schema).select(*cols)
+    current = read_keyed(spark, path, schema, snaps).select(*cols)
     both = current.unionByName(batch.select(*cols))
     merged = both.groupBy(*key).agg(F.max_by(F.struct(*cols), rank).alias("_r")).select("_r.*")
     snaps.write_state("table", (last[0] + 1) if last else 1, 0, merged)
-    return read_keyed(spark, path, schema)
+    return read_keyed(spark, path, schema, snaps)

@@ -24,7 +24,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _COMMITS_SCHEMA = "kind string, name string, batch bigint, phase int, dir string"
 
@@ -34,6 +33,7 @@ class Snapshots:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pending: list[tuple] | None = None
+        self._known: list[tuple] | None = None
 
     def begin(self) -> None:
         """Collect the commits of the following writes until ``commit``, so
@@ -43,18 +43,27 @@ class Snapshots:
     def commit(self) -> None:
         rows, self._pending = self._pending or [], None
         if rows:
+            known = self._commits()
             commits = self.spark.createDataFrame(rows, _COMMITS_SCHEMA)
             commits.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+            known.extend(rows)
+
+    def _commits(self) -> list[tuple]:
+        """All commit rows; read once, then kept up to date by ``commit``
+        (a job run is the only writer of its folder)."""
+        if self._known is None:
+            try:
+                commits = self.spark.read.schema(_COMMITS_SCHEMA).parquet(f"{self.root}/commits")
+                self._known = [tuple(r) for r in commits.collect()]
+            except AnalysisException:
+                self._known = []
+        return self._known
 
     def _committed(self, kind: str, name: str) -> dict[tuple[int, int], str]:
-        try:
-            commits = self.spark.read.schema(_COMMITS_SCHEMA).parquet(f"{self.root}/commits")
-        except AnalysisException:
-            return {}
-        rows = commits.where((F.col("kind") == kind) & (F.col("name") == name)).select("batch", "phase", "dir").collect()
         found: dict[tuple[int, int], str] = {}
-        for r in sorted(rows, key=lambda r: r["dir"]):
-            found.setdefault((r["batch"], r["phase"]), r["dir"])
+        for k, n, batch, phase, folder in sorted(self._commits(), key=lambda r: r[4]):
+            if k == kind and n == name:
+                found.setdefault((batch, phase), folder)
         return found
 
     def _write(self, kind: str, name: str, batch: int, phase: int, df: DataFrame) -> None:
