@@ -244,3 +244,49 @@ def test_lateness_counts_sum_to_rows(spark, sf01):
     total = sum(r.cnt for r in windows.lateness_class_counts(spark, sf01).collect())
     assert total == len(_readings(sf01))
     assert math.isfinite(total)
+
+
+def firings_simulation(df: pd.DataFrame, size=5000, delay=3000, lateness=3000) -> set[tuple]:
+    """Step-by-step model: readings in arrival order, a late reading fires its
+    window at once, windows fire when the watermark passes, the rest at the end."""
+    import heapq
+
+    counts: dict[tuple, int] = {}
+    fired: dict[tuple, int] = {}
+    waiting: list[tuple] = []
+    out = set()
+    m = None
+    for ident, ts in df.sort_values("seq")[["id", "ts"]].itertuples(index=False):
+        start = ts - ts % size
+        w = (ident, start)
+        end = start + size
+        if m is not None and m >= end + delay + lateness:
+            cls = "dropped"
+        elif m is not None and m >= end + delay:
+            cls = "late"
+        else:
+            cls = "on_time"
+        if cls != "dropped":
+            if w not in counts:
+                heapq.heappush(waiting, (start, ident))
+            counts[w] = counts.get(w, 0) + 1
+        if cls == "late":
+            fired[w] = fired.get(w, 0) + 1
+            out.add((ident, start, end, fired[w], counts[w]))
+        m = ts if m is None else max(m, ts)
+        while waiting and waiting[0][0] + size + delay <= m:
+            s0, k = heapq.heappop(waiting)
+            if (k, s0) not in fired:
+                fired[(k, s0)] = 1
+                out.add((k, s0, s0 + size, 1, counts[(k, s0)]))
+    for (k, s0), n in counts.items():
+        if (k, s0) not in fired:
+            out.add((k, s0, s0 + size, 1, n))
+    return out
+
+
+def test_window_firings_match_simulation(spark, base):
+    from tideflow.plans import windows as w
+
+    got = {tuple(r) for r in w.window_lateness_firings(spark, base).collect()}
+    assert got == firings_simulation(_readings(base))
