@@ -9,7 +9,9 @@ value.
 Two tables subtract cell by cell; what both texts share cancels out.  A cell
 left with a single digest gives it away; taking that digest out of its other
 cells uncovers more.  If cells remain in the end, the tables were too small for
-the difference, and only those pairs are tried again with larger ones.
+the difference, and only those pairs are tried again with larger ones.  The
+fingerprint that is returned has the smallest tables; pairs are compared with
+tables of the same kind that fit their number of pieces.
 
 Everything runs as DataFrame operations; cells are rows, and all rows of a pair
 stay in one partition from the first aggregation to the last.
@@ -26,17 +28,23 @@ from tideflow.llm.frames import NULL_ID, id_key, prepare, read_table, stored
 PIECE = r"(?:[^\x20\x09-\x0D]{1,64}+[\x20\t]*+){1,32}+"
 TABLES = 3
 SMALLEST = 4
-LARGER = 8
-ROUNDS = 12
+LARGER = 4
+ROUNDS = 8
 
 
 def piece_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda piece: F.xxhash64(piece)))
 
 
-def _cell(digest: Column, table: int, cells: int) -> Column:
-    """The digest's cell in one table of ``cells`` cells (a power of two)."""
-    return F.xxhash64(digest, F.lit(table), F.lit(cells)).bitwiseAND(F.lit(cells - 1).cast("long")).cast("int")
+def _places(digest: Column, size: Column) -> Column:
+    """64 bits of which each table takes 21 to choose the digest's cell."""
+    return F.xxhash64(digest, size)
+
+
+def _cell(places: Column, table: int | Column, size: Column) -> Column:
+    """The cell in one table of ``size`` cells (a power of two)."""
+    shifted = F.call_function("shiftrightunsigned", places, F.lit(table) * 21 if isinstance(table, int) else table * 21)
+    return shifted.bitwiseAND((size - 1).cast("long")).cast("int")
 
 
 def _check(digest: Column) -> Column:
@@ -45,20 +53,26 @@ def _check(digest: Column) -> Column:
 
 def fingerprint(digests: Column) -> Column:
     """The smallest table as text: per cell two digits of count, 16 of digests, 4 of checks."""
-
-    def cell(place: Column) -> Column:
-        table, slot = F.floor(place / SMALLEST), (place % SMALLEST).cast("int")
-        own = F.filter(digests, lambda d: F.element_at(F.array(*[_cell(d, t, SMALLEST) for t in range(TABLES)]), (table + 1).cast("int")) == slot)
-        keys = F.aggregate(own, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d))
-        checks = F.aggregate(own, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(_check(d)))
-        return F.concat(
-            F.lpad(F.hex(F.size(own) % 256), 2, "0"), F.lpad(F.hex(keys), 16, "0"), F.lpad(F.hex(checks.bitwiseAND(F.lit(0xFFFF).cast("long"))), 4, "0")
+    size, none = F.lit(SMALLEST), F.lit(0).cast("long")
+    known = F.transform(digests, lambda d: F.struct(d.alias("key"), _places(d, size).alias("places"), _check(d).alias("check")))
+
+    def cell(all_known: Column, place: Column) -> Column:
+        own = F.filter(all_known, lambda d: _cell(d["places"], F.floor(place / SMALLEST).cast("int"), size) == place % SMALLEST)
+        total = F.aggregate(
+            own,
+            F.struct(F.lit(0).alias("n"), none.alias("key"), none.alias("check")),
+            lambda x, d: F.struct((x["n"] + 1).alias("n"), x["key"].bitwiseXOR(d["key"]).alias("key"), x["check"].bitwiseXOR(d["check"]).alias("check")),
+            lambda x: F.concat(F.lpad(F.hex(x["n"] % 256), 2, "0"), F.lpad(F.hex(x["key"]), 16, "0"), F.lpad(F.hex(x["check"].bitwiseAND(F.lit(0xFFFF).cast("long"))), 4, "0")),
         )
+        return total
 
-    return F.lower(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(TABLES * SMALLEST - 1)), cell), ""))
+    places = F.sequence(F.lit(0), F.lit(TABLES * SMALLEST - 1))
+    # The one-element array holds what is known of the digests, computed once for all cells.
+    cells = F.transform(F.array(known), lambda k: F.array_join(F.transform(places, lambda place: cell(k, place)), ""))
+    return F.lower(cells[0])
 
 
-def _peel(cells: DataFrame, keys: list[str], size: int, table: int) -> DataFrame:
+def _peel(cells: DataFrame, keys: list[str], table: int) -> DataFrame:
     """Take the digests that stand alone in a cell of ``table`` out of all tables.
 
     A digest has one cell in each table, so none is found twice.  What was found
@@ -70,7 +84,9 @@ def _peel(cells: DataFrame, keys: list[str], size: int, table: int) -> DataFrame
     )
     none = F.lit(0).cast("long")
     found = [row(-1, F.lit(0), F.lit(1), none, none)] + [
-        row(t, _cell(F.col("key"), t, size), -F.col("n"), F.col("key"), F.col("check")) for t in range(TABLES) if t != table
+        row(t, _cell(_places(F.col("key"), F.col("size")), t, F.col("size")), -F.col("n"), F.col("key"), F.col("check"))
+        for t in range(TABLES)
+        if t != table
     ]
     same = F.struct("table", "slot", "n", "key", "check")
     moved = cells.select(*keys, F.inline(F.when(alone, F.array(*found)).otherwise(F.array(same))))
@@ -91,26 +107,28 @@ def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
     ``pairs`` has the columns ``keys`` (unique, not null) and the digest arrays ``a``
     and ``b``, without repeats.
     """
-    size, done, left = SMALLEST, [], pairs
+    largest = F.greatest(F.lit(SMALLEST), F.size("a") + F.size("b"))
+    left = pairs.withColumn("size", F.pow(F.lit(2.0), F.ceil(F.log2(largest))).cast("int"))
+    keys, done = [*keys, "size"], []
     while True:
         digests = left.repartition(*keys).select(*keys, F.size("a").alias("of_a"), F.posexplode(F.concat("a", "b")).alias("place", "key"))
         sign = F.when(F.col("place") < F.col("of_a"), 1).otherwise(-1)
-        slots = F.posexplode(F.array(*[_cell(F.col("key"), t, size) for t in range(TABLES)])).alias("table", "slot")
-        cells = _summed(digests.select(*keys, sign.alias("n"), "key", _check(F.col("key")).alias("check"), slots), keys)
+        digests = digests.select(*keys, sign.alias("n"), "key", _check(F.col("key")).alias("check"), _places(F.col("key"), F.col("size")).alias("places"))
+        slots = F.posexplode(F.array(*[_cell(F.col("places"), t, F.col("size")) for t in range(TABLES)])).alias("table", "slot")
+        cells = _summed(digests.select(*keys, "n", "key", "check", slots), keys)
         for turn in range(ROUNDS):
-            cells = _peel(cells, keys, size, turn % TABLES)
+            cells = _peel(cells, keys, turn % TABLES)
         counted = stored(
             cells.groupBy(*keys).agg(
                 F.sum(F.when(F.col("table") == -1, F.col("n")).otherwise(0)).alias("differing"), F.max("table").alias("unsolved")
             ),
             "differences",
         )
-        done.append(counted.where("unsolved = -1").select(*keys, "differing"))
+        done.append(counted.where("unsolved = -1"))
         failed = counted.where("unsolved > -1").select(*keys)
         if failed.isEmpty():
             break
-        left = left.join(failed, keys, "left_semi")
-        size *= LARGER
+        left = left.join(failed, keys, "left_semi").withColumn("size", F.col("size") * LARGER)
     found = done[0]
     for more in done[1:]:
         found = found.unionByName(more)
