@@ -65,3 +65,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 21) -
             total += size
         if start < len(sizes):
             yield batch.slice(start)
+
+
+def held_out(column: str = "doc_id") -> Column:
+    """A fixed third of all documents, whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % 3 == 1, F.lit(False))
