@@ -92,25 +92,25 @@ def _tilts(counts: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame
 
 
 def copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
-    """``docs`` without its text, with the number of copies that the mix takes of each row.
+    """How many copies the mix takes of each row of ``docs``.
 
-    Added columns: ``_size`` (words of the text, 0 for null), ``_source_size`` and
-    ``_target`` (words its source has and should supply), ``_copies`` (0 to
-    ``max_repeats``).  A null source is a source of its own.  Texts without words
+    Columns: doc_id, source, ``version`` (a hash of id and text), ``_size`` (words of
+    the text, 0 for null), ``_source_size`` and ``_target`` (words its source has and
+    should supply), ``_copies`` (0 to ``max_repeats``).  A null source is a source of its own.  Texts without words
     are taken once.  Repeated rows get the same number of copies, and every
     run takes the same documents.
     """
     prepare(docs.sparkSession)
-    names = [c for c in docs.columns if c != "text"]
+    names = ["doc_id", "source", "version"]
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = stored(
-        docs.select(*names, size.alias("_size"), F.xxhash64("doc_id", "text").alias("_draw")), "sized"
+        docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("version"), size.alias("_size")), "sized"
     )
     band = F.floor(F.log2(F.col("_size").cast("double")) * 2)  # two bands for each doubling
     sized = (
         sized.withColumn("_band", F.coalesce(band, F.lit(-1)))
         .withColumn("_length", F.col("_size") / F.pow(F.lit(2.0), F.col("_band") / 2))
-        .withColumn("_draw", F.shiftrightunsigned("_draw", 11) / float(1 << 53))
+        .withColumn("_draw", F.shiftrightunsigned("version", 11) / float(1 << 53))
     )
     counts = stored(
         sized.where("_size > 0")
@@ -165,6 +165,16 @@ def _last_swaps(chosen: DataFrame, max_repeats: int) -> DataFrame:
     )
 
 
+def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
+    """``docs`` with each row as many times as the mix takes it."""
+    taken = copies(docs, weights, max_repeats).where("_copies > 0").select(F.col("version").alias("_taken"), "_copies").dropDuplicates(["_taken"])
+    return (
+        docs.join(taken, F.xxhash64("doc_id", "text") == F.col("_taken"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .drop("_taken", "_copies", "_copy")
+    )
+
+
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and what its source should supply."""
     return copies(read_table(spark, base_dir, "documents")).select(

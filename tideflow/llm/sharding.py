@@ -75,9 +75,9 @@ def _bin(dims: list[str]) -> Column:
 
 
 def kd_shards(docs: DataFrame, metadata: tuple[str, ...] = ("source", "_size", "doc_id"), shards: int | None = None, target_bytes: int = 1 << 30) -> DataFrame:
-    """``docs`` without its text, with the shard of each row and its place there.
+    """The shard of each row of ``docs``, and its place there.
 
-    Added columns: ``_size`` (UTF-8 bytes of the text, none for null, plus 8),
+    Columns: doc_id, ``_size`` (UTF-8 bytes of the text, none for null, plus 8),
     ``_crc32`` of the text, ``_shard`` (from 0) and ``_slot`` (from 0 without gaps in
     each shard).  There are ``shards`` shards, or as many as bring each to about
     ``target_bytes``.  Splits travel by broadcast, one small row per shard.
@@ -86,10 +86,9 @@ def kd_shards(docs: DataFrame, metadata: tuple[str, ...] = ("source", "_size", "
     their ids differ.  An empty table has no rows in any shard.
     """
     prepare(docs.sparkSession)
-    names = [c for c in docs.columns if c != "text"]
     text = F.coalesce("text", F.lit(""))
     sized = docs.select(
-        *names, (F.octet_length(text) + 8).cast("long").alias("_size"), F.crc32(text).alias("_crc32"), F.xxhash64("doc_id", "text").alias("_draw")
+        *dict.fromkeys(["doc_id", *(m for m in metadata if m != "_size")]), (F.octet_length(text) + 8).cast("long").alias("_size"), F.crc32(text).alias("_crc32"), F.xxhash64("doc_id", "text").alias("_draw")
     )
     kinds = dict(sized.dtypes)
     dims = [f"_dim{i}" for i in range(len(metadata))]
@@ -114,8 +113,8 @@ def kd_shards(docs: DataFrame, metadata: tuple[str, ...] = ("source", "_size", "
             )
             .drop("of", "dim", "low", "high", "cut_bin", "slice", "left")
         )
-    placed = stored(rows.select(*names, "_size", "_crc32", "draw", F.col("node").alias("_shard")), "placed-rows")
-    return _numbered(placed, max(1, (whole.n or 0) // count // _ROWS_PER_RUN)).select(*names, "_size", "_crc32", "_shard", "_slot")
+    placed = stored(rows.select("doc_id", "_size", "_crc32", "draw", F.col("node").alias("_shard")), "placed-rows")
+    return _numbered(placed, max(1, (whole.n or 0) // count // _ROWS_PER_RUN)).select("doc_id", "_size", "_crc32", "_shard", "_slot")
 
 
 def _numbered(rows: DataFrame, runs: int) -> DataFrame:
