@@ -11,7 +11,7 @@ documents by source and length.
 Rates become whole copies: each document gets the whole part, and one more if a
 fixed random number divided by the remaining part is under its source's
 threshold, which is set so that the source's words come out at its target.  A
-last swap of one document closes most of the gap that whole documents leave.
+few documents taken once more or less close the gap that long ones leave.
 """
 
 from __future__ import annotations
@@ -143,25 +143,42 @@ def copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: i
     )
     extra = F.when(more & (F.col("_rank") <= F.coalesce("_threshold", F.lit(-1))), 1).otherwise(0)
     chosen = rated.join(thresholds, F.col("source").eqNullSafe(F.col("of"))).withColumn("_copies", F.col("_whole") + extra).drop("of")
-    swaps = _last_swaps(chosen, max_repeats)
-    return (
-        chosen.join(swaps, F.col("source").eqNullSafe(F.col("of")), "left")
-        .withColumn("_copies", (F.col("_copies") + F.when(F.col("_draw") == F.col("swap.draw"), F.col("way")).otherwise(0)).cast("int"))
-        .select(*names, "_size", "_source_size", "_target", "_copies")
+    return _closed(_closed(chosen, max_repeats, many=True), max_repeats, many=False).select(
+        *names, "_size", "_source_size", "_target", F.col("_copies").cast("int").alias("_copies")
     )
 
 
-def _last_swaps(chosen: DataFrame, max_repeats: int) -> DataFrame:
-    """For each source the one document that, taken once more or once less, brings
-    the words closest to the target; long documents leave gaps in small sources."""
+def _closed(chosen: DataFrame, max_repeats: int, many: bool) -> DataFrame:
+    """Close the gaps that long documents leave in small sources.
+
+    Where a source is short of its target, some documents are taken once more, and
+    once less where it is over: as many in random order as fit in the gap, or, if
+    not ``many``, the one that brings the words closest.
+    """
     gaps = chosen.groupBy(F.col("source").alias("of")).agg((F.first("_target") - F.sum(F.col("_size") * F.col("_copies"))).alias("gap"))
-    can_change = F.when(F.col("gap") > 0, F.col("_copies") < max_repeats).otherwise(F.col("_copies") > 0)
     left = F.abs(F.abs("gap") - F.col("_size"))
+    fits = (F.col("_size") > 0) & (F.col("_size") <= F.abs("gap")) if many else left < F.abs("gap")
+    can_change = F.when(F.col("gap") > 0, F.col("_copies") < max_repeats).otherwise(F.col("_copies") > 0) & fits
+    rows = chosen.join(gaps, F.col("source").eqNullSafe(F.col("of")), "left").withColumn("_free", can_change).drop("of")
+    slice_ = F.floor(F.col("_draw") * _BINS)
+    if many:
+        upto = F.sum("words").over(Window.partitionBy("of", "gap").orderBy("slice"))
+        changes = (
+            rows.where("_free")
+            .groupBy(F.col("source").alias("of"), "gap", slice_.alias("slice"))
+            .agg(F.sum("_size").alias("words"))
+            .withColumn("upto", upto)
+            .groupBy("of")
+            .agg(F.max(F.when(F.col("upto") <= F.abs("gap"), F.col("slice"))).alias("last"))
+        )
+        changed = slice_ <= F.col("last")
+    else:
+        changes = rows.where("_free").groupBy(F.col("source").alias("of")).agg(F.min(F.struct(left.alias("left"), F.col("_draw").alias("draw"))).alias("last"))
+        changed = F.col("_draw") == F.col("last.draw")
     return (
-        chosen.join(gaps, F.col("source").eqNullSafe(F.col("of")))
-        .where(can_change & (left < F.abs("gap")))
-        .groupBy("of", F.signum("gap").cast("int").alias("way"))
-        .agg(F.min(F.struct(left.alias("left"), F.col("_draw").alias("draw"))).alias("swap"))
+        rows.join(changes, F.col("source").eqNullSafe(F.col("of")), "left")
+        .withColumn("_copies", F.col("_copies") + F.when(F.col("_free") & changed, F.signum("gap").cast("int")).otherwise(0))
+        .drop("of", "gap", "last", "_free")
     )
 
 
