@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tideflow.llm.frames import WORD_PATTERN, prepare, read_table, stored
 
 _TOLERANCE = 1e-6
-_BINS = 1 << 16
+_BINS = 1 << 12
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
@@ -122,12 +122,13 @@ def copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: i
     targets = stored(source_targets(all_sources, weights, max_repeats).withColumnRenamed("source", "of"), "targets")
     tilts = _tilts(counts, targets.where("source_size > 0"), max_repeats)
 
-    rated = (
+    rated = stored(
         sized.join(tilts, F.col("source").eqNullSafe(F.col("of")) & (F.col("_band") == F.col("in_band")), "left")
         .withColumn("_rate", F.coalesce(_rate("tilt", "_length", max_repeats), F.lit(1.0)))
         .withColumn("_whole", F.floor(F.col("_rate") + 1e-9))
-        .withColumn("_rank", F.floor(F.least(F.lit(64.0), F.col("_draw") / F.greatest(F.col("_rate") - F.col("_whole"), F.lit(1e-9))) * _BINS))
-        .drop("of", "in_band", "tilt")
+        .withColumn("_rank", F.floor(F.least(F.lit(4.0), F.col("_draw") / F.greatest(F.col("_rate") - F.col("_whole"), F.lit(1e-9))) * _BINS))
+        .drop("of", "in_band", "tilt"),
+        "rates",
     )
     more = F.col("_rate") - F.col("_whole") > 1e-9
     ranks = (
@@ -142,8 +143,10 @@ def copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: i
         .agg(F.max(F.when(F.col("taken") + F.col("before") <= F.col("target"), F.col("rank"))).alias("_threshold"))
     )
     extra = F.when(more & (F.col("_rank") <= F.coalesce("_threshold", F.lit(-1))), 1).otherwise(0)
-    chosen = rated.join(thresholds, F.col("source").eqNullSafe(F.col("of"))).withColumn("_copies", F.col("_whole") + extra).drop("of")
-    return _closed(_closed(chosen, max_repeats, many=True), max_repeats, many=False).select(
+    chosen = rated.join(thresholds, F.col("source").eqNullSafe(F.col("of"))).withColumn("_copies", F.col("_whole") + extra)
+    chosen = stored(chosen.select(*names, "_size", "_draw", "_source_size", "_target", "_copies"), "rounded")
+    chosen = stored(_closed(chosen, max_repeats, many=True), "rounded")
+    return _closed(chosen, max_repeats, many=False).select(
         *names, "_size", "_source_size", "_target", F.col("_copies").cast("int").alias("_copies")
     )
 
