@@ -63,8 +63,7 @@ def test_many_batches_then_resume(spark, sf01, scratch, table, stream_fn, batch_
     data = f"{scratch}/data"
     out = f"{scratch}/out"
     split_tables(sf01, data, [table], PARTS, keep=2)
-    kwargs = {"flush": False} if "flush" in stream_fn.__code__.co_varnames else {}
-    stream_fn(spark, data, out_dir=out, files_per_batch=1, **kwargs)
+    stream_fn(spark, data, out_dir=out, files_per_batch=1)
     split_tables(sf01, data, [table], PARTS)
     got = stream_fn(spark, data, out_dir=out, files_per_batch=1).toPandas()
     want = batch_fn(spark, sf01).toPandas()
@@ -73,7 +72,12 @@ def test_many_batches_then_resume(spark, sf01, scratch, table, stream_fn, batch_
 
 def test_reconcile_orders_many_batches(spark, sf01, scratch):
     data = f"{scratch}/data"
-    split_tables(sf01, data, ["order_events", "receipts"], PARTS)
+    # Two order files against five receipt files: one stream runs ahead of the other.
+    split_tables(sf01, data, ["order_events"], 2, keep=1)
+    split_tables(sf01, data, ["receipts"], 5, keep=3)
+    jobs.stream_reconcile_orders(spark, data, out_dir=f"{scratch}/out", files_per_batch=1)
+    split_tables(sf01, data, ["order_events"], 2)
+    split_tables(sf01, data, ["receipts"], 5)
     got = jobs.stream_reconcile_orders(spark, data, out_dir=f"{scratch}/out", files_per_batch=1).toPandas()
     from helpers import duck
 

@@ -101,6 +101,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.appName(f"tideflow-{args.job}").getOrCreate())
     fn = find_job(args.job)
     outputs = find_outputs(args.job)
+    if args.all_outputs and (outputs is None or args.job in STREAMING):
+        raise SystemExit(f"job {args.job!r} has one output; drop --all-outputs")
     if args.job in STREAMING:
         result = fn(spark, args.input, out_dir=args.work, files_per_batch=args.files_per_batch)
     elif outputs is not None and args.all_outputs:

@@ -267,6 +267,12 @@ def threshold_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     return route_by_level(df, 5)
 
 
+def threshold_side_output_outputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(readings up to level 5, readings above it)."""
+    parts = side_outputs(threshold_side_output(spark, base_dir))
+    return parts["main"], parts["high"]
+
+
 THRESHOLD_SIDE_OUTPUT_SQL = """
 SELECT seq, id, ts, vc, CASE WHEN vc > 5 THEN 'high' ELSE 'main' END AS route FROM sensor_readings
 """

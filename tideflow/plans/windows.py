@@ -183,7 +183,7 @@ SELECT ts - (ts % 3600000) AS hour_start, cls, count(*) AS cnt FROM c GROUP BY A
 """
 
 
-def late_rows_outputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def late_rows_side_output_outputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """(window counts, dropped readings): the main output counts on-time and
     late readings per window; the side output holds the dropped ones."""
     c = _classified(spark, base_dir)
@@ -196,7 +196,7 @@ def late_rows_outputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Da
 
 def late_rows_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings too late for their window even with 3 s allowed lateness."""
-    return late_rows_outputs(spark, base_dir)[1]
+    return late_rows_side_output_outputs(spark, base_dir)[1]
 
 
 LATE_ROWS_SIDE_OUTPUT_SQL = _CLASSES_SQL + """

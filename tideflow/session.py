@@ -30,6 +30,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_DIR_CONF = "tideflow.local.dir"
 _SHIPPED_CONF = "tideflow.pyfiles.shipped"
 
 
@@ -73,15 +74,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir``.  Only when the session has none
-    (single-machine runs and tests) is a fresh local folder created and
-    registered as the session's checkpoint folder.
+    Taken from ``spark.checkpoint.dir``.  Without it, a session on this machine
+    alone gets a fresh local folder; on a cluster that is an error, as
+    executors could not read each other's files.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_DIR_CONF, None)
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="tideflow-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.conf.set(_LOCAL_DIR_CONF, base)
     return base.rstrip("/")
 
 

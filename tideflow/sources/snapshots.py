@@ -15,7 +15,9 @@ together.  A batch reads the newest committed state
 from an earlier batch, so a replay computes the same result, and readers
 take one committed folder per (batch, phase), so a replay that wrote
 twice is not counted twice.  Phase 1 marks the end-of-input flush that
-follows the last batch.  No folder is ever deleted or overwritten.
+follows the last batch.  It counts only while no newer batch exists: later
+batches start from the state before the flush, and readers skip its rows.
+No folder is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -80,8 +82,8 @@ class Snapshots:
         return self.spark.createDataFrame([], schema)
 
     def state_before(self, name: str, batch: int, phase: int, schema: str) -> DataFrame:
-        """The newest committed state written before (batch, phase)."""
-        found = {k: v for k, v in self._committed("state", name).items() if k < (batch, phase)}
+        """The newest committed state of a batch before (batch, phase), never of a flush."""
+        found = {k: v for k, v in self._committed("state", name).items() if k[1] == 0 and k < (batch, phase)}
         if not found:
             return self._empty(schema)
         return self.spark.read.schema(schema).parquet(found[max(found)])
@@ -103,8 +105,11 @@ class Snapshots:
         return (batch, phase) in self._committed("out", name)
 
     def output(self, name: str, schema: str) -> DataFrame:
-        """All rows emitted under ``name``, one copy per (batch, phase)."""
+        """All rows emitted under ``name``, one copy per (batch, phase); those of
+        a flush only if no newer batch followed it."""
         found = self._committed("out", name)
         if not found:
             return self._empty(schema)
+        last = max(batch for batch, _ in found)
+        found = {k: v for k, v in found.items() if k[1] == 0 or k[0] == last}
         return self.spark.read.schema(schema).parquet(*[found[k] for k in sorted(found)])

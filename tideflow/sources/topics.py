@@ -60,10 +60,22 @@ def parse_json_value(value: Column) -> Column:
     Key order, white space and other fields do not matter.  Uses Spark's
     variant type, which keeps each field's JSON type, so ``"37"`` and
     ``37.0`` are told apart from ``37``.
+
+    The parser stops behind the first complete value.  So the message is parsed
+    as the first of two array elements; the second is its own hash, which is
+    only found there if nothing else follows the object.
     """
-    v = F.try_parse_json(value.cast("string"))
+    text = value.cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    # The one-element array binds the parsed pair, so each message is parsed once.
+    return F.transform(F.array(F.struct(pair.alias("pair"), F.md5(text).alias("hash"))), _json_reading)[0]
+
+
+def _json_reading(bound: Column) -> Column:
+    v = F.try_variant_get(bound["pair"], "$[0]", "variant")
+    alone = F.try_variant_get(bound["pair"], "$[1]", "string") == bound["hash"]
     top = F.schema_of_variant(v)
-    id_v = F.variant_get(v, "$.id", "string")
+    id_v = F.try_variant_get(v, "$.id", "string")
     id_t = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
     ts_t = F.schema_of_variant(F.try_variant_get(v, "$.ts", "variant"))
     vc_var = F.try_variant_get(v, "$.vc", "variant")
@@ -76,7 +88,7 @@ def parse_json_value(value: Column) -> Column:
     vc_absent = vc_var.isNull()
     vc_null = vc_t == "VOID"
     vc_int = (vc_t == "BIGINT") & vc_val.between(INT_MIN, INT_MAX)
-    ok = v.isNotNull() & is_obj & id_ok & ts_ok & (vc_absent | vc_null | vc_int)
+    ok = v.isNotNull() & alone & is_obj & id_ok & ts_ok & (vc_absent | vc_null | vc_int)
     ok = F.coalesce(ok, F.lit(False))
     return F.struct(
         ok.alias("ok"),
@@ -92,6 +104,12 @@ def parse_topic(messages: DataFrame, topic: str, fmt: str) -> DataFrame:
     return messages.where(F.col("topic") == topic).withColumn("parsed", parser(F.col("value")))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC day of epoch milliseconds, null outside the years 1 to 9999."""
+    days = F.floor(ts / F.lit(86_400_000)).try_cast("int")
+    return F.when(days.between(-719_162, 2_932_896), F.date_add(F.lit("1970-01-01").cast("date"), days))
+
+
 def typed_readings(parsed: DataFrame) -> DataFrame:
     """Well-formed messages as typed rows with their position and UTC day."""
     return parsed.where("parsed.ok").select(
@@ -100,7 +118,7 @@ def typed_readings(parsed: DataFrame) -> DataFrame:
         F.col("parsed.id").alias("id"),
         F.col("parsed.ts").alias("ts"),
         F.col("parsed.vc").alias("vc"),
-        F.to_date(F.timestamp_millis(F.col("parsed.ts"))).alias("event_date"),
+        utc_day(F.col("parsed.ts")).alias("event_date"),
     )
 
 

@@ -33,7 +33,6 @@ from tideflow.sources import sinks, topics
 from tideflow.sources.tables import stream_table
 from tideflow.sources.snapshots import Snapshots
 
-STREAM_TIMEOUT_S = 1800
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,7 +40,6 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 def run_available(
     writer: DataStreamWriter,
     checkpoint: str,
-    timeout_s: int = STREAM_TIMEOUT_S,
     large_state_session: SparkSession | None = None,
 ) -> None:
     """Run a streaming query over all input available now, then stop.
@@ -66,8 +64,7 @@ def run_available(
             else:
                 spark.conf.set(STATE_STORE_CONF, previous)
     try:
-        if not q.awaitTermination(timeout_s):
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        q.awaitTermination()
     finally:
         if q.isActive:
             q.stop()
@@ -196,22 +193,24 @@ def dedup_redelivered_readings(
     """First arrival of each distinct reading (id, ts, vc).
 
     The streaming aggregate keeps the smallest seq per reading in the state
-    store and emits a reading only when that changes; emitted rows are
-    logged per batch and the result keeps one row per reading."""
+    store.  It also reports readings that were delivered again; their smallest
+    seq is not above those emitted before, so they are left out and each
+    reading is emitted once."""
     root = _root(spark, "dedup", out_dir)
     snaps = Snapshots(spark, root)
     src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
     firsts = src.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"))
+    schema = "id string, ts bigint, vc int, seq bigint"
 
     def log(batch: DataFrame, batch_id: int) -> None:
         if not snaps.has_output("firsts", batch_id, 0):
-            snaps.emit("firsts", batch_id, 0, batch)
+            emitted = snaps.output("firsts", schema).agg(F.max("seq")).first()[0]
+            snaps.emit("firsts", batch_id, 0, batch if emitted is None else batch.where(F.col("seq") > emitted))
 
     run_available(
         firsts.writeStream.outputMode("update").foreachBatch(log), f"{root}/checkpoint", large_state_session=spark
     )
-    out = snaps.output("firsts", "id string, ts bigint, vc int, seq bigint")
-    return out.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq")).select("seq", "id", "ts", "vc")
+    return snaps.output("firsts", schema).select("seq", "id", "ts", "vc")
 
 
 # --------------------------------------------------------------- word count
@@ -419,8 +418,8 @@ def stream_reconcile_orders(
     has passed.
 
     Entries wait in state until no partner can still arrive: every entry
-    of a transaction id lies ``within`` behind the horizon (largest event
-    time seen minus ``disorder``).  Then the transaction's rows are
+    of a transaction id lies ``within`` behind the horizon: the largest event
+    time seen in the stream that is further behind, minus ``disorder``.  Then the transaction's rows are
     emitted and its keys remembered for ``2 * disorder`` so that
     re-delivered rows are not reported again.  The end of the input flushes
     all waiting entries."""
@@ -447,13 +446,12 @@ def stream_reconcile_orders(
         pend_rec = snaps.state_before("rec", batch_id, phase, _REC)
         done_pay = snaps.state_before("done_pay", batch_id, phase, _DONE_PAY)
         done_rec = snaps.state_before("done_rec", batch_id, phase, _DONE_REC)
-        prev_max = snaps.state_before("max", batch_id, phase, "m bigint").first()
-        prev_m = prev_max["m"] if prev_max else None
         batch = batch.cache()
-        batch_max = batch.agg(F.max("event_time")).first()[0]
-        m = max([v for v in (prev_m, batch_max) if v is not None], default=None)
+        seen = batch.select("kind", "event_time").unionByName(snaps.state_before("max", batch_id, phase, "kind string, event_time bigint"))
+        newest = seen.groupBy("kind").agg(F.max("event_time").alias("event_time")).cache()
+        times = [r["event_time"] for r in newest.collect()]  # one for each of the two streams
         flush = phase == 1
-        horizon = m - disorder if (m is not None and not flush) else None
+        horizon = min(times) - disorder if (len(times) == 2 and not flush) else None
 
         new_pay = pay_entries(batch.where(F.col("kind") == "pay"))
         pays = new_pay.unionByName(pend_pay).groupBy("order_id", "tx_id").agg(F.min("pay_time").alias("pay_time"))
@@ -502,13 +500,13 @@ def stream_reconcile_orders(
         if keep_after is not None:
             new_done_pay = new_done_pay.where(F.col("t") >= keep_after)
             new_done_rec = new_done_rec.where(F.col("t") >= keep_after)
-        snaps.write_state("max", batch_id, phase, spark.createDataFrame([(m,)], "m bigint"))
+        snaps.write_state("max", batch_id, phase, newest)
         snaps.write_state("done_pay", batch_id, phase, new_done_pay)
         snaps.write_state("done_rec", batch_id, phase, new_done_rec)
         snaps.write_state("rec", batch_id, phase, wait_rec.select("tx_id", "receipt_time", "pay_channel"))
         snaps.write_state("pay", batch_id, phase, wait_pay.select("order_id", "tx_id", "pay_time"))
         snaps.commit()
-        for cached in (batch, pays, recs, final_pay, final_rec):
+        for cached in (batch, newest, pays, recs, final_pay, final_rec):
             cached.unpersist()
 
     run_available(events.writeStream.foreachBatch(lambda b, i: step(b, i, 0)), f"{root}/checkpoint")
