@@ -137,10 +137,13 @@ def copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: i
         .withColumn("taken", F.sum("taken").over(Window.partitionBy("source")))
         .withColumn("before", F.sum("more").over(Window.partitionBy("source").orderBy("rank")) - F.col("more") / 2)
     )
-    thresholds = (
+    # Tables of a row per source are stored first: Spark then knows their size, and
+    # shuffles the documents by source only if a table is too large to broadcast.
+    thresholds = stored(
         ranks.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .groupBy("of", F.col("source_size").alias("_source_size"), F.col("target").alias("_target"))
-        .agg(F.max(F.when(F.col("taken") + F.col("before") <= F.col("target"), F.col("rank"))).alias("_threshold"))
+        .agg(F.max(F.when(F.col("taken") + F.col("before") <= F.col("target"), F.col("rank"))).alias("_threshold")),
+        "thresholds",
     )
     extra = F.when(more & (F.col("_rank") <= F.coalesce("_threshold", F.lit(-1))), 1).otherwise(0)
     chosen = rated.join(thresholds, F.col("source").eqNullSafe(F.col("of"))).withColumn("_copies", F.col("_whole") + extra)
@@ -158,7 +161,7 @@ def _closed(chosen: DataFrame, max_repeats: int, many: bool) -> DataFrame:
     once less where it is over: as many in random order as fit in the gap, or, if
     not ``many``, the one that brings the words closest.
     """
-    gaps = chosen.groupBy(F.col("source").alias("of")).agg((F.first("_target") - F.sum(F.col("_size") * F.col("_copies"))).alias("gap"))
+    gaps = stored(chosen.groupBy(F.col("source").alias("of")).agg((F.first("_target") - F.sum(F.col("_size") * F.col("_copies"))).alias("gap")), "gaps")
     left = F.abs(F.abs("gap") - F.col("_size"))
     fits = (F.col("_size") > 0) & (F.col("_size") <= F.abs("gap")) if many else left < F.abs("gap")
     can_change = F.when(F.col("gap") > 0, F.col("_copies") < max_repeats).otherwise(F.col("_copies") > 0) & fits
@@ -179,7 +182,7 @@ def _closed(chosen: DataFrame, max_repeats: int, many: bool) -> DataFrame:
         changes = rows.where("_free").groupBy(F.col("source").alias("of")).agg(F.min(F.struct(left.alias("left"), F.col("_draw").alias("draw"))).alias("last"))
         changed = F.col("_draw") == F.col("last.draw")
     return (
-        rows.join(changes, F.col("source").eqNullSafe(F.col("of")), "left")
+        rows.join(stored(changes, "gap-changes"), F.col("source").eqNullSafe(F.col("of")), "left")
         .withColumn("_copies", F.col("_copies") + F.when(F.col("_free") & changed, F.signum("gap").cast("int")).otherwise(0))
         .drop("of", "gap", "last", "_free")
     )
