@@ -24,12 +24,10 @@ def test_two_part_fold_equals_whole(spark, rows, horizon):
     assert got == sorted(tuple(r) for r in whole.collect())
 
 
-def test_latest_control_scan_path_with_chunks(spark, small_chunks):
+def test_latest_control_with_chunks(spark, small_chunks):
     data = spark.createDataFrame([(i, "d", t) for i, t in enumerate(range(0, 100, 3))], "seq bigint, id string, ts bigint")
     control = spark.createDataFrame(
         [(i, t, str(i % 3)) for i, t in enumerate(range(5, 100, 10))], "seq bigint, ts bigint, value string"
     )
-    scan = latest_control(data, control, "ts", "ts", "seq", "value", "cmd", broadcast_limit=0)
-    bcast = latest_control(data, control, "ts", "ts", "seq", "value", "cmd")
-    assert sorted(tuple(r) for r in scan.collect()) == sorted(tuple(r) for r in bcast.collect())
-    assert scan.where(F.col("cmd").isNull()).count() == 2
+    got = {r.ts: r.cmd for r in latest_control(data, control, "ts", "ts", "seq", "value", "cmd").collect()}
+    assert got == {t: str((t - 5) // 10 % 3) if t >= 5 else None for t in range(0, 100, 3)}

@@ -195,21 +195,26 @@ def test_rising_alarm_timer_rules(spark):
     assert sorted(r.alarm_ts for r in res.collect()) == [5, 13]
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 0])
-def test_broadcast_switch(spark, limit):
+@pytest.fixture(params=["1000000", "2"])
+def rows_per_chunk(spark, request):
+    spark.conf.set("tideflow.scan.rowsPerChunk", request.param)
+    yield
+    spark.conf.unset("tideflow.scan.rowsPerChunk")
+
+
+def test_broadcast_switch(spark, rows_per_chunk):
     data = frame(spark, [("d", 1, 0), ("d", 3, 0), ("d", 5, 0), ("d", 7, 0)])
     control = spark.createDataFrame([(1, 2, "1"), (2, 4, "2"), (3, 6, "x")], "seq bigint, ts bigint, value string")
-    res = latest_control(data, control, "ts", "ts", "seq", "value", "cmd", broadcast_limit=limit)
+    res = latest_control(data, control, "ts", "ts", "seq", "value", "cmd")
     branch = F.when(F.col("cmd") == "1", 1).when(F.col("cmd") == "2", 2).otherwise(3)
     assert [r.b for r in res.select("seq", branch.alias("b")).orderBy("seq").collect()] == [3, 1, 2, 3]
 
 
-def test_broadcast_switch_ties_and_padding(spark):
+def test_broadcast_switch_ties_and_padding(spark, rows_per_chunk):
     data = frame(spark, [("d", 10, 0), ("d", 20, 0)])
     control = spark.createDataFrame([(1, 10, "2"), (2, 10, "1"), (3, 15, " 1")], "seq bigint, ts bigint, value string")
-    for limit in (10, 0):
-        res = latest_control(data, control, "ts", "ts", "seq", "value", "cmd", broadcast_limit=limit)
-        assert [r.cmd for r in res.orderBy("seq").collect()] == ["1", " 1"]
+    res = latest_control(data, control, "ts", "ts", "seq", "value", "cmd")
+    assert [r.cmd for r in res.orderBy("seq").collect()] == ["1", " 1"]
 
 
 def test_reconciliation_statuses(spark):

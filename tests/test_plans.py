@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
+from collections import Counter
 
 import pytest
 
@@ -18,6 +20,8 @@ JVM_ONLY = [
     sensors.running_average,
     sensors.retract_changelog,
     sensors.jump_alert,
+    sensors.rolling_top3,
+    sensors.broadcast_switch,
     sensors.rising_alarm,
     sensors.over_rows_count_sum,
     windows.tumbling_window_count,
@@ -58,6 +62,9 @@ def test_unkeyed_scan_is_split_by_chunk(spark, sf01, small_chunks):
 def test_hot_keys_split_by_chunk(spark, sf01, small_chunks):
     text = plan_text(sensors.sensor_rolling_sum(spark, sf01))
     assert "hashpartitioning(id" in text and "_chunk" in text
+    # the rows are shuffled by part once, for the window and the join; the other column is that of the totals
+    shuffled = Counter(re.findall(r"hashpartitioning\((_group#\d+), _chunk", text))
+    assert sorted(shuffled.values()) == [1, 2]
 
 
 def test_scan_reads_only_needed_columns(spark, sf01):

@@ -106,3 +106,15 @@ def test_only_hot_keys_are_split(spark):
     per_key = {r.k: r.n for r in chunked.groupBy("k").agg(F.countDistinct("_chunk").alias("n")).collect()}
     assert per_key["hot"] == 20
     assert all(n == 1 for k, n in per_key.items() if k != "hot")
+
+
+def test_stray_times_leave_hot_keys_split(spark, small_chunks):
+    """One time far from all others must not put the rest into one chunk."""
+    from tideflow.operators.scan import plan_chunks, with_chunks
+
+    times = [0, 10**15, *range(1_700_000_000, 1_700_003_000)]
+    df = spark.createDataFrame([("hot", t) for t in times], "k string, ts bigint")
+    sizes = [r["count"] for r in with_chunks(df, ["k"], plan_chunks(df, "ts")).groupBy("_chunk").count().collect()]
+    assert sum(sizes) == len(times) and max(sizes) <= 30
+    ordered = with_chunks(df, [], plan_chunks(df, "ts")).orderBy("ts").select("_chunk").collect()
+    assert [r[0] for r in ordered] == sorted(r[0] for r in ordered)

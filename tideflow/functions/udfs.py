@@ -24,11 +24,9 @@ from pyspark.sql.functions import pandas_udf, udtf
 SALTS = 64
 
 
-@pandas_udf(T.IntegerType())
-def name_length_inline(s: pd.Series) -> pd.Series:
-    """Code-point length, as a vectorised function usable inline in
-    DataFrame expressions without registration."""
-    return s.str.len().astype("Int32")
+def name_length_inline(name: Column) -> Column:
+    """Number of Unicode code points, for use inline without registration."""
+    return F.char_length(name)
 
 
 def register_name_length(spark: SparkSession, name: str = "name_length") -> str:

@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tideflow.operators.scan import Agg, running
 
-# Largest control stream that is copied to every task; beyond it the
-# lookup runs as a distributed ordered scan instead.
-BROADCAST_CONTROL_ROWS = 1_000_000
-
 
 def latest_control(
     data: DataFrame,
@@ -22,57 +16,32 @@ def latest_control(
     control_order: str,
     control_value: str,
     out: str,
-    broadcast_limit: int = BROADCAST_CONTROL_ROWS,
 ) -> DataFrame:
     """Attach to each data row the value of the latest control row at or
     before its time (ties: the larger ``control_order``), NULL if none.
 
-    The control stream is normally small: its size is checked, then it is
-    sorted once and shipped to every task, where a vectorised binary search
-    resolves each batch of rows (broadcast state).  A control stream above
-    ``broadcast_limit`` rows is instead merged with the data into one
-    ordered scan that carries the last control value forward.
+    Both streams are merged into one ordered scan, split by time, that carries
+    the last control value forward; either may be of any size.
     """
-    n_control = control.count()
-    if n_control <= broadcast_limit:
-        rows = (
-            control.select(F.col(control_time).alias("t"), F.col(control_order).alias("o"), F.col(control_value).alias("v"))
-            .orderBy("t", "o")
-            .collect()
-        )
-        times = np.array([r["t"] for r in rows], dtype=np.int64)
-        values = [r["v"] for r in rows]
-        bc = data.sparkSession.sparkContext.broadcast((times, values))
-        schema = T.StructType(data.schema.fields + [T.StructField(out, control.schema[control_value].dataType)])
-
-        def lookup(batches):
-            ts, vs = bc.value
-            for pdf in batches:
-                idx = np.searchsorted(ts, pdf[data_time].to_numpy(dtype=np.int64), side="right") - 1
-                res = pdf.copy()
-                res[out] = [vs[i] if i >= 0 else None for i in idx]
-                yield res
-
-        return data.mapInPandas(lookup, schema)
-    tagged_data = data.select(
-        "*",
-        F.col(data_time).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("bigint").alias("_o"),
-        F.lit(None).cast(control.schema[control_value].dataType).alias("_v"),
-    )
+    held = F.struct(F.col(control_value).alias("v"))  # tells a NULL value from no control row
     tagged_control = control.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in data.schema.fields],
         F.col(control_time).alias("_t"),
         F.lit(0).alias("_kind"),
         F.col(control_order).cast("bigint").alias("_o"),
-        F.struct(F.col(control_value).alias("v")).alias("_v_struct"),
+        held.alias("_v"),
+    )
+    tagged_data = data.select(
+        "*",
+        F.col(data_time).alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("bigint").alias("_o"),
+        F.lit(None).cast(tagged_control.schema["_v"].dataType).alias("_v"),
     )
-    tagged_data = tagged_data.withColumn("_v_struct", F.lit(None).cast(tagged_control.schema["_v_struct"].dataType)).drop("_v")
     merged = tagged_data.unionByName(tagged_control)
     # Data rows tied on (_t, _kind) carry no value, so their relative order
     # does not change the value carried forward.
-    scanned = running(merged, [], ["_t", "_kind", "_o"], [Agg("_last", "last", F.col("_v_struct"))])
+    scanned = running(merged, [], ["_t", "_kind", "_o"], [Agg("_last", "last", F.col("_v"))])
     return scanned.where(F.col("_kind") == 1).select(*data.columns, F.col("_last")["v"].alias(out))
 
 

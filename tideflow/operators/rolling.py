@@ -9,12 +9,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tideflow.operators.scan import Agg, Chunking, plan_chunks, running, with_chunks
+from tideflow.operators.scan import Agg, join_parts, of_split_keys, plan_chunks, running, split_rows
 
 
 def running_sum(
@@ -80,9 +78,10 @@ def running_distinct(df: DataFrame, entity: str, order: str, out: str) -> DataFr
     entity: a chunked keyed count, safe for very active entities); the
     distinct count is then a global running sum of that flag.
     """
-    counted = running(df, [entity], [order], [Agg("_earlier", "count", F.lit(1), inclusive=False)])
+    chunking = plan_chunks(df, order)
+    counted = running(df, [entity], [order], [Agg("_earlier", "count", F.lit(1), inclusive=False)], chunking)
     flagged = counted.withColumn("_is_first", (F.col("_earlier") == 0).cast("bigint"))
-    res = running(flagged, [], [order], [Agg(out, "sum", F.col("_is_first"))])
+    res = running(flagged, [], [order], [Agg(out, "sum", F.col("_is_first"))], chunking)
     return res.drop("_earlier", "_is_first")
 
 
@@ -119,78 +118,46 @@ def retract_changelog(df: DataFrame, key: Sequence[str], order: str, value: str,
     return exploded.select(order, *key, F.col("_r.is_add").alias("is_add"), F.col(f"_r.{out}").alias(out))
 
 
-def _top_k_fold(k: int, order: str, value: str, keep: list[str]):
-    """Per group: the running top-k, returned as k nullable columns ``_t0..``."""
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        seed = pdf["_seed"].iloc[0]
-        top = sorted((int(v) for v in seed), reverse=True) if seed is not None else []
-        n = len(pdf)
-        cols = [[None] * n for _ in range(k)]
-        vals = pdf[value].tolist()
-        for i, v in enumerate(vals):
-            if v is not None and v == v:
-                v = int(v)
-                if len(top) < k:
-                    top.append(v)
-                    top.sort(reverse=True)
-                elif v > top[-1]:
-                    top[-1] = v
-                    top.sort(reverse=True)
-            for j, t in enumerate(top):
-                cols[j][i] = t
-        res = pdf[keep].copy()
-        for j in range(k):
-            res[f"_t{j}"] = pd.array(cols[j], dtype="Int32")
-        return res
-
-    return fold
+def _highest(df: DataFrame, scan: Window, value: Column, k: int, out: str, inclusive: bool = True) -> DataFrame:
+    """Add the ``k`` highest values so far, descending.
+
+    The highest is a running maximum.  What it turns away (the new value, or the
+    maximum that the new value replaces) goes on to the next running maximum.
+    """
+    before = scan.rowsBetween(Window.unboundedPreceding, -1)
+    frame = scan.rowsBetween(Window.unboundedPreceding, 0) if inclusive else before
+    df = df.withColumn("_rest0", value)
+    for i in range(k):
+        rest = F.col(f"_rest{i}")
+        df = df.withColumns({f"_top{i}": F.max(rest).over(frame), "_was": F.max(rest).over(before)})
+        df = df.withColumn(f"_rest{i + 1}", F.when(rest.isNotNull() & F.col("_was").isNotNull(), F.least(rest, "_was")))
+    tops = [f"_top{i}" for i in range(k)]
+    return df.withColumn(out, F.filter(F.array(*tops), lambda x: x.isNotNull())).drop(
+        "_was", *tops, *[f"_rest{i}" for i in range(k + 1)]
+    )
 
 
 def rolling_top_k(df: DataFrame, key: Sequence[str], order: str, value: str, k: int, out: str) -> DataFrame:
     """After each row, the key's ``k`` highest non-null values so far,
     descending, duplicates kept.
 
-    A size-k fold runs per (key, chunk) in pandas, seeded with the top-k of
-    the key's earlier chunks; the seeds come from a per-chunk table whose
-    size is bounded by the chunk count, so no task holds a whole key.
+    Chunks of a hot key are scanned on their own; each row's values are then
+    merged with the highest of the key's earlier chunks.
     """
     key = list(key)
-    chunking: Chunking = plan_chunks(df, order)
+    chunking = plan_chunks(df, order)
     if chunking.single:
-        d = df.withColumn("_chunk", F.lit(0).cast("bigint"))
-    else:
-        d = with_chunks(df, key, chunking)
-    if chunking.single:
-        seeded = d.withColumn("_seed", F.lit(None).cast("array<int>"))
-    else:
-        chunk_top = d.groupBy(*key, "_chunk").agg(
-            F.slice(F.sort_array(F.collect_list(value), asc=False), 1, k).alias("_ctop")
-        )
-        seed_schema = T.StructType(
-            [f for f in chunk_top.schema.fields if f.name in key]
-            + [T.StructField("_chunk", T.LongType()), T.StructField("_seed", T.ArrayType(T.IntegerType()))]
-        )
-
-        def seed_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = pdf.sort_values("_chunk")
-            top: list[int] = []
-            seeds = []
-            for arr in pdf["_ctop"].tolist():
-                seeds.append(list(top))
-                top = sorted(top + [int(v) for v in arr], reverse=True)[:k]
-            res = pdf[key + ["_chunk"]].copy()
-            res["_seed"] = seeds
-            return res
-
-        seeds = chunk_top.groupBy(*key).applyInPandas(seed_fold, seed_schema)
-        seeded = d.join(seeds, key + ["_chunk"], "left")
-    keep = key + [order]
-    fields = {f.name: f for f in df.schema.fields}
-    tops = [f"_t{j}" for j in range(k)]
-    fold_schema = T.StructType([fields[c] for c in keep] + [T.StructField(t, T.IntegerType()) for t in tops])
-    folded = seeded.select(*key, "_chunk", order, value, "_seed").groupBy(*key, "_chunk").applyInPandas(
-        _top_k_fold(k, order, value, keep), fold_schema
+        return _highest(df, Window.partitionBy(*key).orderBy(order), F.col(value), k, out).select(*key, order, out)
+    d, part = split_rows(df, key, chunking)
+    inside = _highest(d, Window.partitionBy(*part).orderBy(order), F.col(value), k, "_inside")
+    of_chunks = of_split_keys(inside, part).groupBy(*part).agg(F.max_by("_inside", order).alias("_tops"))
+    chunk_order = Window.partitionBy(*part[:-1]).orderBy(part[-1], "_pos")
+    before = (
+        _highest(of_chunks.select(*part, F.posexplode_outer("_tops").alias("_pos", "_v")), chunk_order, F.col("_v"), k, "_before", inclusive=False)
+        .where(F.coalesce("_pos", F.lit(0)) == 0)
+        .select(*part, "_before")
+    )
+    merged = F.when(F.col("_before").isNull(), F.col("_inside")).otherwise(
+        F.slice(F.sort_array(F.concat("_before", "_inside"), asc=False), 1, k)
     )
-    return folded.select(*keep, F.filter(F.array(*tops), lambda x: x.isNotNull()).alias(out))
+    return join_parts(inside, before, part).select(*key, order, merged.alias(out))

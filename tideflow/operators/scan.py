@@ -17,7 +17,8 @@ Every aggregate used here (sum, count, max, min, first and last non-null
 value) is associative, so the result is exact whatever the chunking.  The
 number of chunks is bounded (``MAX_CHUNKS``), which bounds the size of
 the per-chunk table; when the data fits one chunk the plan is a plain
-window.
+window.  Keys of ordinary size keep one chunk and have no part in steps 2
+and 3, and step 3 joins on the columns the rows are already shuffled by.
 """
 
 from __future__ import annotations
@@ -31,15 +32,24 @@ from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK = 1_000_000
 MAX_CHUNKS = 1_000_000
+MAX_SPLIT_KEYS = 100_000
 ROWS_PER_CHUNK_CONF = "tideflow.scan.rowsPerChunk"
+#: Shares of the rows at which chunk widths change.  They lie closer towards the ends,
+#: so that stray values there stretch the chunks of few other rows.
+_SHARES = [0.0001, 0.001, 0.01, *[i / 16 for i in range(1, 16)], 0.99, 0.999, 0.9999]
 
 _CHUNK = "_chunk"
+_GROUP = "_group"
+_WHOLE = -1  # the chunk of all rows whose key is not split
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks of equal width over an integer column that leads the row order.
+    """Chunks over an integer column that leads the row order.
 
+    They are ``width`` wide; with ``bounds`` (rising, from the column's minimum
+    to above its maximum) each range between two bounds holds equally many
+    chunks instead, so that a few stray values do not stretch the others.
     ``rows`` is the input's row count and ``rows_per_chunk`` the size a
     chunk aims at; keys with no more rows than that are never split.
     """
@@ -50,10 +60,20 @@ class Chunking:
     count: int
     rows: int = 0
     rows_per_chunk: int = ROWS_PER_CHUNK
+    bounds: tuple[int, ...] = ()
 
     def expr(self) -> Column:
         # integral division; the column never lies below the origin (its minimum)
-        return F.expr(f"(CAST(`{self.column}` AS BIGINT) - {self.origin}) div {self.width}")
+        value = f"CAST(`{self.column}` AS BIGINT)"
+        if not self.bounds:
+            return F.expr(f"({value} - {self.origin}) div {self.width}")
+        each = self.count // (len(self.bounds) - 1)
+        ranges = [
+            f"{i * each} + ({value} - {low}) div {-(-(high - low) // each)}"
+            for i, (low, high) in enumerate(zip(self.bounds, self.bounds[1:]))
+        ]
+        cases = " ".join(f"WHEN {value} < {high} THEN {chunk}" for high, chunk in zip(self.bounds[1:], ranges[:-1]))
+        return F.expr(f"CASE {cases} ELSE {ranges[-1]} END" if cases else ranges[-1])
 
     @property
     def single(self) -> bool:
@@ -61,10 +81,11 @@ class Chunking:
 
 
 def plan_chunks(df: DataFrame, column: str, rows_per_chunk: int | None = None) -> Chunking:
-    """Choose a chunk width for ``column`` from the data's range and size.
+    """Choose chunks for ``column`` from the data's range, size and quantiles.
 
-    One small aggregate (min, max, count of one column) is run; the chunk
-    count grows with the row count up to ``MAX_CHUNKS``.
+    One small aggregate (min, max, count of one column) is run, and one for the
+    quantiles if the rows do not fit one chunk; the chunk count grows with the
+    row count up to about ``MAX_CHUNKS``.
     """
     if rows_per_chunk is None:
         conf = df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, None)
@@ -75,7 +96,12 @@ def plan_chunks(df: DataFrame, column: str, rows_per_chunk: int | None = None) -
     lo, hi = int(math.floor(lo)), int(math.floor(hi))
     wanted = min(MAX_CHUNKS, max(1, -(-n // rows_per_chunk)))
     width = max(1, -(-(hi - lo + 1) // wanted))
-    return Chunking(column, lo, width, (hi - lo) // width + 1, n, rows_per_chunk)
+    if wanted == 1:
+        return Chunking(column, lo, width, 1, n, rows_per_chunk)
+    cuts = df.agg(F.percentile_approx(F.col(column).cast("long"), _SHARES, 10_000)).first()[0]
+    bounds = tuple(sorted({lo, hi + 1, *[c for c in cuts if lo < c <= hi]}))
+    ranges = len(bounds) - 1
+    return Chunking(column, lo, width, -(-wanted // ranges) * ranges, n, rows_per_chunk, bounds)
 
 
 def with_chunks(df: DataFrame, by: Sequence[str], chunking: Chunking, name: str = _CHUNK) -> DataFrame:
@@ -83,14 +109,14 @@ def with_chunks(df: DataFrame, by: Sequence[str], chunking: Chunking, name: str
 
     Unkeyed scans chunk every row.  Keyed scans chunk only the keys that
     hold more than ``rows_per_chunk`` rows; every other key keeps one chunk
-    (-1), so its scan is a plain window and the per-chunk table holds one
-    row for it.  The hot keys are found by a grouped count; there are at
-    most rows / rows_per_chunk of them, which bounds the broadcast table.
+    (-1), so its scan is a plain window.  The hot keys are found by a grouped
+    count; a key must also hold a ``MAX_SPLIT_KEYS``-th of all rows, which
+    bounds the broadcast table.
     """
     if not by:
         return df.withColumn(name, chunking.expr())
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > chunking.rows_per_chunk).select(
+    hot = counts.where(F.col("_rows") > max(chunking.rows_per_chunk, chunking.rows // MAX_SPLIT_KEYS)).select(
         *[F.col(k).alias(f"_hot{i}") for i, k in enumerate(by)], F.lit(True).alias("_is_hot")
     )
     cond = None
@@ -98,7 +124,7 @@ def with_chunks(df: DataFrame, by: Sequence[str], chunking: Chunking, name: str
         c = df[k].eqNullSafe(hot[f"_hot{i}"])
         cond = c if cond is None else cond & c
     flagged = df.join(F.broadcast(hot), cond, "left")
-    chunk = F.when(F.col("_is_hot"), chunking.expr()).otherwise(F.lit(-1).cast("bigint"))
+    chunk = F.when(F.col("_is_hot"), chunking.expr()).otherwise(F.lit(_WHOLE).cast("bigint"))
     return flagged.withColumn(name, chunk).drop("_is_hot", *[f"_hot{i}" for i in range(len(by))])
 
 
@@ -183,20 +209,25 @@ def _combine(a: Agg, before: Column, inside: Column) -> Column:
     return F.coalesce(inside, before)
 
 
-def _join_per_chunk(d: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Left-join a per-(key, chunk) table onto rows, null-safe on the key."""
-    renamed = table
-    for i, k in enumerate(by):
-        renamed = renamed.withColumnRenamed(k, f"_key{i}")
-    renamed = renamed.withColumnRenamed(_CHUNK, "_key_chunk")
-    if not by:
-        # One row per chunk and at most MAX_CHUNKS chunks: a bounded table.
-        renamed = F.broadcast(renamed)
-    cond = d[_CHUNK] == renamed["_key_chunk"]
-    for i, k in enumerate(by):
-        cond = cond & d[k].eqNullSafe(renamed[f"_key{i}"])
-    joined = d.join(renamed, cond, "left")
-    return joined.drop("_key_chunk", *[f"_key{i}" for i in range(len(by))])
+def split_rows(df: DataFrame, by: Sequence[str], chunking: Chunking) -> tuple[DataFrame, list[str]]:
+    """Rows with their chunk, and the columns that name a row's part of the scan.
+
+    The key becomes one struct: structs with nulls in the same places are equal,
+    so parts can be joined by plain equality, which reuses the scan's shuffle.
+    """
+    d = with_chunks(df, by, chunking)
+    return (d.withColumn(_GROUP, F.struct(*by)), [_GROUP, _CHUNK]) if by else (d, [_CHUNK])
+
+
+def of_split_keys(d: DataFrame, part: Sequence[str]) -> DataFrame:
+    """The rows of keys with several chunks; only these carry values over."""
+    return d.where(~F.col(_CHUNK).eqNullSafe(_WHOLE)) if _GROUP in part else d
+
+
+def join_parts(d: DataFrame, table: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Left-join a table with one row per part of the scan onto its rows."""
+    # Without keys there is one row per chunk and at most about MAX_CHUNKS: a bounded table.
+    return d.join(table if _GROUP in part else F.broadcast(table), list(part), "left")
 
 
 def running(
@@ -228,8 +259,8 @@ def running(
                 for a in aggs
             ],
         )
-    d = with_chunks(df, by, chunking)
-    w = Window.partitionBy(*by, _CHUNK).orderBy(*ordering)
+    d, part = split_rows(df, by, chunking)
+    w = Window.partitionBy(*part).orderBy(*ordering)
     inside = d.select(
         "*",
         *[
@@ -240,13 +271,13 @@ def running(
     # A single order column keeps min_by/max_by on primitive types, which
     # Spark aggregates with a hash table instead of sorting every row.
     order_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
-    totals = d.groupBy(*by, _CHUNK).agg(*[_chunk_total(a, order_key, descending).alias(f"_tot_{a.name}") for a in aggs])
-    pw = Window.partitionBy(*by).orderBy(F.col(_CHUNK).desc() if descending else F.col(_CHUNK).asc())
+    totals = of_split_keys(d, part).groupBy(*part).agg(*[_chunk_total(a, order_key, descending).alias(f"_tot_{a.name}") for a in aggs])
+    pw = Window.partitionBy(*part[:-1]).orderBy(F.col(_CHUNK).desc() if descending else F.col(_CHUNK).asc())
     pw = pw.rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
-        *by, _CHUNK, *[_prefix_of_totals(a, F.col(f"_tot_{a.name}"), pw).alias(f"_pre_{a.name}") for a in aggs]
+        *part, *[_prefix_of_totals(a, F.col(f"_tot_{a.name}"), pw).alias(f"_pre_{a.name}") for a in aggs]
     )
-    joined = _join_per_chunk(inside, before, by)
+    joined = join_parts(inside, before, part)
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[_combine(a, F.col(f"_pre_{a.name}"), F.col(f"_in_{a.name}")).alias(a.name) for a in aggs],
@@ -276,22 +307,23 @@ def following(
         w = Window.partitionBy(*by).orderBy(*_order(order, False))
         leads = F.array(*[F.lead(row, i).over(w) for i in range(1, k + 1)])
         return df.withColumn(name, F.filter(leads, lambda x: x.isNotNull()))
-    d = with_chunks(df, by, chunking)
-    w = Window.partitionBy(*by, _CHUNK).orderBy(*_order(order, False))
+    d, part = split_rows(df, by, chunking)
+    w = Window.partitionBy(*part).orderBy(*_order(order, False))
     leads = F.array(*[F.lead(row, i).over(w) for i in range(1, k + 1)])
     d = d.withColumn("_row", row).withColumn("_rn", F.row_number().over(w)).withColumn(
         "_inside", F.filter(leads, lambda x: x.isNotNull())
     )
     heads = (
-        d.where(F.col("_rn") <= k)
-        .groupBy(*by, _CHUNK)
+        of_split_keys(d, part)
+        .where(F.col("_rn") <= k)
+        .groupBy(*part)
         .agg(F.array_sort(F.collect_list(F.struct(F.col("_rn").alias("rn"), F.col("_row").alias("r")))).alias("_h"))
-        .select(*by, _CHUNK, F.transform("_h", lambda x: x["r"]).alias("_heads"))
+        .select(*part, F.transform("_h", lambda x: x["r"]).alias("_heads"))
     )
-    hw = Window.partitionBy(*by).orderBy(_CHUNK)
+    hw = Window.partitionBy(*part[:-1]).orderBy(_CHUNK)
     empty = F.filter(F.col("_heads"), lambda x: F.lit(False))
     nxt = F.slice(F.flatten(F.array(*[F.coalesce(F.lead("_heads", i).over(hw), empty) for i in range(1, k + 1)])), 1, k)
-    after = heads.select(*by, _CHUNK, nxt.alias("_after"))
-    joined = _join_per_chunk(d, after, by)
+    after = heads.select(*part, nxt.alias("_after"))
+    joined = join_parts(d, after, part)
     result = F.slice(F.concat(F.col("_inside"), F.coalesce(F.col("_after"), F.filter(F.col("_inside"), lambda x: F.lit(False)))), 1, k)
     return joined.select(*[F.col(c) for c in df.columns], result.alias(name))

@@ -309,10 +309,10 @@ ASOF LEFT JOIN (SELECT ts, arg_max(value, seq) AS value FROM switch_commands GRO
 
 
 def udf_string_length(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Length of each sensor name by a function registered under a name."""
+    """Length of each sensor name, by a function called by its registered name and inline."""
     name = udfs.register_name_length(spark, "name_length")
-    _readings(spark, base_dir).createOrReplaceTempView("sensor_readings_view")
-    return spark.sql(f"SELECT seq, id, {name}(id) AS id_len FROM sensor_readings_view")
+    length = F.coalesce(udfs.call(name, F.col("id")), udfs.name_length_inline(F.col("id")))
+    return _readings(spark, base_dir).select("seq", "id", length.alias("id_len"))
 
 
 UDF_STRING_LENGTH_SQL = "SELECT seq, id, length(id)::INTEGER AS id_len FROM sensor_readings"
