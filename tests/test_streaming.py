@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -70,6 +71,28 @@ def test_many_batches_then_resume(spark, sf01, scratch, table, stream_fn, batch_
     assert_same(got[list(want.columns)], want)
 
 
+def test_dedup_of_parts_out_of_order(spark, scratch):
+    """Made-up readings: the parts with the lowest seqs come last, one of them in a later run."""
+    parts = [
+        [(7, "a", 1, 5), (8, "b", 1, None), (9, "a", 2, 5)],
+        [(4, "c", 1, 5), (5, "a", 1, 5), (6, "b", 1, None)],
+        [(1, "d", 1, None), (2, "a", 1, 5), (3, "c", 1, 5)],
+        [(10, "d", 1, None), (11, "a", 1, 5), (12, "e", 1, 5)],
+    ]
+    folder = f"{scratch}/data/sensor_readings.parquet"
+    os.makedirs(folder)
+    for first, last in ((0, 2), (2, 4)):
+        for i in range(first, last):
+            columns = dict(zip(("seq", "id", "ts", "vc"), zip(*parts[i])))
+            schema = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()), ("vc", pa.int32())])
+            pq.write_table(pa.table(columns, schema), f"{folder}/part-{i}.parquet")
+            os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        got = jobs.dedup_redelivered_readings(spark, f"{scratch}/data", out_dir=f"{scratch}/out", files_per_batch=1)
+    assert_same(got.toPandas(), sensors.dedup_redelivered_readings(spark, f"{scratch}/data").toPandas())
+    emitted = spark.read.parquet(f"{scratch}/out/out/firsts/*").select("id", "ts", "vc")
+    assert emitted.count() == emitted.distinct().count() == got.count() == 6
+
+
 def test_reconcile_orders_many_batches(spark, sf01, scratch):
     data = f"{scratch}/data"
     # Two order files against five receipt files: one stream runs ahead of the other.

@@ -190,27 +190,44 @@ def sensor_filter_copy(spark: SparkSession, base_dir: str, out_dir: str | None =
 def dedup_redelivered_readings(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """First arrival of each distinct reading (id, ts, vc).
+    """First arrival of each distinct reading (id, ts, vc), whatever order
+    the files come in.
 
     The streaming aggregate keeps the smallest seq per reading in the state
-    store.  It also reports readings that were delivered again; their smallest
-    seq is not above those emitted before, so they are left out and each
-    reading is emitted once."""
+    store.  It also reports readings that were delivered again; those already
+    emitted are left out, so each reading is emitted once.  When a later file
+    holds an earlier arrival of an emitted reading, its seq goes to a side
+    table that is applied when the output is read."""
     root = _root(spark, "dedup", out_dir)
     snaps = Snapshots(spark, root)
     src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
-    firsts = src.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"))
+    reading = ["id", "ts", "vc"]
+    firsts = src.groupBy(*reading).agg(F.min("seq").alias("seq"))
     schema = "id string, ts bigint, vc int, seq bigint"
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        if not snaps.has_output("firsts", batch_id, 0):
-            emitted = snaps.output("firsts", schema).agg(F.max("seq")).first()[0]
-            snaps.emit("firsts", batch_id, 0, batch if emitted is None else batch.where(F.col("seq") > emitted))
+        if snaps.has_output("firsts", batch_id, 0):
+            return
+        emitted = snaps.output("firsts", schema)
+        if emitted.isEmpty():
+            snaps.emit("firsts", batch_id, 0, batch)
+            return
+        known = emitted.select(*[F.col(c).alias(f"known_{c}") for c in emitted.columns], F.lit(True).alias("known"))
+        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in reading]
+        found = batch.join(known, same, "left").cache()
+        snaps.begin()
+        snaps.emit("firsts", batch_id, 0, found.where(F.col("known").isNull()).select(*emitted.columns))
+        snaps.emit("earlier", batch_id, 0, found.where(F.col("seq") < F.col("known_seq")).select(*emitted.columns))
+        snaps.commit()
+        found.unpersist()
 
     run_available(
         firsts.writeStream.outputMode("update").foreachBatch(log), f"{root}/checkpoint", large_state_session=spark
     )
-    return snaps.output("firsts", schema).select("seq", "id", "ts", "vc")
+    emitted, earlier = snaps.output("firsts", schema), snaps.output("earlier", schema)
+    if not earlier.isEmpty():
+        emitted = emitted.unionByName(earlier).groupBy(*reading).agg(F.min("seq").alias("seq"))
+    return emitted.select("seq", *reading)
 
 
 # --------------------------------------------------------------- word count
