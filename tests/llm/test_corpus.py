@@ -93,6 +93,16 @@ def test_packing_round_trip(corpus, texts):
     assert sum(r.length for r in rows) > 0.95 * 64 * len(sequences)
 
 
+def test_capitals_with_separate_accents():
+    from tokenizers import Tokenizer
+
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    texts = ["T\u0308AG Plain", "J\u030c and H\u0331", "W\u030a Y\u030a", "\u00c9COLE Plain WORDS", "Plain WORDS <|X|>"]
+    expected = [np.array(Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert packing.WordTokenizer(definition).encode([t.encode() for t in texts]) == expected
+
+
 def made_up_texts(n):
     """Texts made up for these tests; every fourth one is an insult to someone."""
     draw = random.Random(3)

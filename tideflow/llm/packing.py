@@ -27,6 +27,19 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 _CACHED_WORDS = 1_000_000
 
 
+def _words(text: bytes) -> list[bytes]:
+    """The words of a text, in lower case where that leaves their ids as they are.
+
+    Not so in special tokens such as <|...|>, nor in words with other letters than
+    ASCII: the tokenizer joins a capital and a separate accent before it lower-cases.
+    """
+    if b"<|" in text:
+        return text.split()
+    if text.isascii():
+        return text.lower().split()
+    return [w.lower() if w.isascii() else w for w in text.split()]
+
+
 class WordTokenizer:
     """Token ids of a text as packed 32-bit numbers, remembering words already seen.
 
@@ -42,8 +55,7 @@ class WordTokenizer:
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        # A-Z may be lower-cased beforehand, but not inside special tokens such as <|...|>.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        split = [_words(t) for t in texts]
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         known = self._known
