@@ -71,6 +71,18 @@ def test_shards_are_even_and_numbered(corpus, texts):
     assert {r._shard for r in sharding.kd_shards(corpus, target_bytes=1 << 40).collect()} == {0}
 
 
+def test_shards_follow_metadata(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "repeat('x', 50) AS text", "concat('https://', substr('abcd', int(id % 4) + 1, 1)) AS source")
+    rows = sharding.kd_shards(docs, metadata=("source",), shards=4).join(docs, "doc_id").select("source", "_shard").distinct().collect()
+    assert sorted((r.source, r._shard) for r in rows) == [(f"https://{c}", i) for i, c in enumerate("abcd")]
+    # One text is far longer than all others.
+    sized = spark.range(20_000).selectExpr("id AS doc_id", "repeat('x', if(id = 7, 500000, int(id % 100))) AS text")
+    sizes = {0: [], 1: []}
+    for r in sharding.kd_shards(sized, metadata=("_size",), shards=2).collect():
+        sizes[r._shard].append(r._size)
+    assert max(sizes[0]) <= min(sizes[1])
+
+
 def test_packing_round_trip(corpus, texts):
     from tokenizers import Tokenizer
 

@@ -21,15 +21,26 @@ _BINS = 4096
 _ROWS_PER_RUN = 100_000
 
 
-def _coordinate(column: str, kind: str) -> Column:
+def _coordinate(column: str) -> Column:
     """A number that follows the order of a metadata column; null comes first."""
-    if kind == "string":  # the first seven bytes, as a number
-        head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+    if column == "_size":  # by its logarithm, so that one very long text leaves the others apart
+        return F.log("_size")
     value = F.col(column).cast("double")
     return F.when(value.isNull() | F.isnan(value), -1.0).otherwise(value)
 
 
+def _ranks(rows: DataFrame, column: str) -> DataFrame:
+    """The place of each distinct text of ``column`` in their order, from 0."""
+    texts = rows.select(F.col(column).alias("value")).where("value is not null").distinct()
+    runs = stored(texts.repartitionByRange("value").withColumn("run", F.spark_partition_id()), "ordered-values")
+    sizes = runs.groupBy(F.col("run").alias("of_run")).count()
+    before = F.sum("count").over(Window.orderBy("of_run")) - F.col("count")
+    place = F.row_number().over(Window.partitionBy("run").orderBy("value"))
+    ranked = runs.withColumn("place", place).join(sizes.withColumn("before", before), F.col("run") == F.col("of_run"))
+    # Stored, so that Spark knows the size and shuffles the rows by value only if this is too large to broadcast.
+    return stored(ranked.select("value", (F.col("before") + F.col("place") - 1).cast("double").alias("rank")), "value-ranks")
+
+
 def _crossing(histogram: DataFrame, by: str, share: Column) -> DataFrame:
     """Per node the bin in which its bytes reach ``share``, and the bytes before it."""
     order = Window.partitionBy("node").orderBy(by)
@@ -92,7 +103,14 @@ def kd_shards(docs: DataFrame, metadata: tuple[str, ...] = ("source", "_size", "
     )
     kinds = dict(sized.dtypes)
     dims = [f"_dim{i}" for i in range(len(metadata))]
-    rows = stored(sized.withColumns({d: _coordinate(m, kinds[m]) for d, m in zip(dims, metadata)}), "sized-rows")
+    rows = stored(sized, "sized-rows")
+    for d, m in zip(dims, metadata):
+        if kinds[m] == "string":
+            ranks = _ranks(rows, m)
+            rows = rows.join(ranks, F.col(m) == F.col("value"), "left").withColumn(d, F.coalesce("rank", F.lit(-1.0))).drop("value", "rank")
+        else:
+            rows = rows.withColumn(d, _coordinate(m))
+    rows = stored(rows, "placed-in-space")
     whole = rows.agg(F.count("*").alias("n"), F.sum("_size").alias("bytes"), *[(F.max(d) - F.min(d)).alias(d) for d in dims]).first()
     count = shards or max(1, math.ceil((whole.bytes or 0) / target_bytes))
 
