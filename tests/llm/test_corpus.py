@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tests.llm.conftest import words
 
-from tideflow.llm import mixing, packing, quality, sharding, sketches, toxicity
+from tideflow.llm import mixing, packing, quality, sharding, sketches, tokens, toxicity
 
 
 def test_mix_meets_targets(corpus, texts):
@@ -112,7 +112,7 @@ def test_capitals_with_separate_accents():
         definition = file.read()
     texts = ["T\u0308AG Plain", "J\u030c and H\u0331", "W\u030a Y\u030a", "\u00c9COLE Plain WORDS", "Plain WORDS <|X|>"]
     expected = [np.array(Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
-    assert packing.WordTokenizer(definition).encode([t.encode() for t in texts]) == expected
+    assert tokens.WordTokenizer(definition).encode([t.encode() for t in texts]) == expected
 
 
 def made_up_texts(n):

@@ -9,7 +9,6 @@ together, which leaves one that is not full; those of all tasks are merged.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,47 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.llm.frames import prepare, read_table, stored, text_bytes
+from tideflow.llm.tokens import tokenizer_file, word_tokenizer
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, open boolean, ids binary"
-_CACHED_WORDS = 1_000_000
-
-
-def _words(text: bytes) -> list[bytes]:
-    """The words of a text, in lower case where that leaves their ids as they are.
-
-    Not so in special tokens such as <|...|>, nor in words with other letters than
-    ASCII: the tokenizer joins a capital and a separate accent before it lower-cases.
-    """
-    if b"<|" in text:
-        return text.split()
-    if text.isascii():
-        return text.lower().split()
-    return [w.lower() if w.isascii() else w for w in text.split()]
-
-
-class WordTokenizer:
-    """Token ids of a text as packed 32-bit numbers, remembering words already seen.
-
-    For tokenizers that drop white space, so that the ids of a text are those of
-    its words in a row.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [_words(t) for t in texts]
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        known = self._known
-        new = list({w for words in split for w in words if w not in known})
-        for word, found in zip(new, self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            known[word] = np.asarray(found.ids, dtype="<u4").tobytes()
-        return [b"".join([known[w] for w in words]) for words in split]
 
 
 @dataclass
@@ -125,7 +86,7 @@ class Packer:
 
 def _pack(definition, length: int, end_id: int, windows: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         packer = Packer(length, windows, TaskContext.get().partitionId() << 32)
 
@@ -204,4 +165,4 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def default_tokenizer() -> str:
     """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer_file("word_bpe_49k.json")
