@@ -66,7 +66,7 @@ def test_alignment_matches_whole_texts(spark, corpus, texts):
 def test_groups_end_at_every_shared_cut():
     assert alignment.groups([2, 3, 5, 9], [1, 3, 4, 5, 9]) == [(0, 2, 0, 2), (2, 3, 2, 4), (3, 4, 4, 5)]
     assert alignment.groups([4, 8], [3, 8]) == [(0, 2, 0, 2)]
-    assert list(alignment.overlaps([4, 8], [3, 8], (0, 2, 0, 2))) == [(0, 0), (0, 1), (1, 1)]
+    assert alignment.overlaps([4, 8], [3, 8], (0, 2, 0, 2)) == [(0, 0), (0, 1), (1, 1)]
     assert alignment.groups(list(range(1, 5001)), list(range(1, 5001))) == [(i, i + 1, i, i + 1) for i in range(5000)]
 
 

@@ -14,9 +14,11 @@
 from __future__ import annotations
 
 import hashlib
+import struct
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,8 @@ def groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     ``a`` and ``b`` are the tokens' rising end offsets, the last ones equal.  A group is
     (first, end) in a and (first, end) in b.
     """
+    if len(a) == 1 or len(b) == 1:
+        return [(0, len(a), 0, len(b))]
     found, waiting = [], [(0, len(a), 0, len(b))]
     while waiting:
         i, k, j, m = waiting.pop()
@@ -67,14 +71,18 @@ def groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     return found
 
 
-def overlaps(a: list[int], b: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
+def overlaps(a: list[int], b: list[int], group: tuple[int, int, int, int]) -> list[tuple[int, int]]:
     """The pairs of tokens in a group that have bytes in common."""
     i, k, j, m = group
+    if k - i == 1 or m - j == 1:
+        return [(x, y) for x in range(i, k) for y in range(j, m)]
+    found = []
     while i < k and j < m:
-        yield i, j
+        found.append((i, j))
         end_a, end_b = a[i], b[j]
         i += end_a <= end_b
         j += end_b <= end_a
+    return found
 
 
 class Aligner:
@@ -98,11 +106,12 @@ class Aligner:
             if not b"".join(tokens_a) == b"".join(tokens_b) == text.encode():
                 yield "", b"", _counts(0, 0, 0, 1)
                 continue
-            a, b = (np.cumsum([len(t) for t in tokens]).tolist() for tokens in (tokens_a, tokens_b))
+            a, b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
             found = groups(a, b)
-            written = ";".join(",".join(map(str, ids_a[i:k])) + "|" + ",".join(map(str, ids_b[j:m])) for i, k, j, m in found)
+            names_a, names_b = [*map(str, ids_a)], [*map(str, ids_b)]
+            written = ";".join([",".join(names_a[i:k]) + "|" + ",".join(names_b[j:m]) for i, k, j, m in found])
             links = [ids_a[x] << 32 | ids_b[y] for g in found for x, y in overlaps(a, b, g)]
-            yield written, np.array(links, np.int64).tobytes(), _counts(len(a), len(b), len(found), 0)
+            yield written, struct.pack(f"<{len(links)}q", *links), _counts(len(a), len(b), len(found), 0)
 
     def align(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, str, np.ndarray]]:
         """For each text: token and group counts, hash of the written groups, and links."""
@@ -119,7 +128,7 @@ class Aligner:
 
 
 def _counts(*numbers: int) -> bytes:
-    return np.array(numbers, np.int64).tobytes()
+    return struct.pack("<4q", *numbers)
 
 
 @lru_cache(maxsize=1)
