@@ -11,6 +11,7 @@ import pytest
 from helpers import assert_same, duck
 from tideflow.plans import clicks, orders, patterns, sensors, text, topics, windows
 from tideflow.streaming import jobs
+from tideflow.streaming import sensors as sensor_streams
 
 BATCH_MODULES = [sensors, windows, patterns, clicks, orders, text, topics]
 
@@ -35,7 +36,7 @@ STREAM_PAIRS = [
     pytest.param(jobs.sensor_filter_copy, topics.SENSOR_FILTER_COPY_SQL, id="sensor_filter_copy"),
     pytest.param(jobs.dedup_redelivered_readings, sensors.DEDUP_REDELIVERED_READINGS_SQL, id="dedup_redelivered_readings"),
     pytest.param(jobs.streaming_word_count, text.STREAMING_WORD_COUNT_SQL, id="streaming_word_count"),
-    pytest.param(jobs.stream_sensor_window_counts, windows.TUMBLING_WINDOW_COUNT_SQL, id="stream_sensor_window_counts"),
+    pytest.param(sensor_streams.stream_sensor_window_counts, windows.TUMBLING_WINDOW_COUNT_SQL, id="stream_sensor_window_counts"),
     pytest.param(jobs.stream_reconcile_orders, jobs.STREAM_RECONCILE_ORDERS_SQL, id="stream_reconcile_orders"),
 ]
 

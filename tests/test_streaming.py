@@ -13,6 +13,7 @@ import pytest
 from helpers import assert_same
 from tideflow.plans import clicks, orders, sensors, text, windows
 from tideflow.streaming import jobs
+from tideflow.streaming import sensors as sensor_streams
 
 PARTS = 4
 
@@ -49,7 +50,7 @@ def distinct_viewers(spark, base):
 
 
 CASES = [
-    ("sensor_readings", jobs.stream_sensor_window_counts, windows.tumbling_window_count),
+    ("sensor_readings", sensor_streams.stream_sensor_window_counts, windows.tumbling_window_count),
     ("sensor_readings", jobs.stream_rising_alarm, sensors.rising_alarm),
     ("sensor_readings", jobs.dedup_redelivered_readings, sensors.dedup_redelivered_readings),
     ("sensor_readings", jobs.table_group_sum, sensors.table_group_sum),
@@ -143,3 +144,37 @@ def test_cli_ingest_from_stored_topic(spark, sf01, scratch):
     assert_same(got, topics.sensor_csv_ingest(spark, sf01).toPandas())
     total = spark.read.parquet(f"{sf01}/sensor_messages.parquet").where("topic = 'sensor-csv'").count()
     assert len(got) + spark.read.parquet(f"{out}/bad").count() == total
+
+
+def test_readings_behind_the_bound_go_aside(spark, scratch):
+    """Made-up readings: the third comes nine hours late, after its time was settled."""
+    hour = 3_600_000
+    parts = [[(1, "a", 0, 5), (2, "a", 10 * hour, 3)], [(3, "b", 20 * hour, 1)], [(4, "a", 1000, 4), (5, "b", 20 * hour + 1, 2)]]
+    folder = f"{scratch}/data/sensor_readings.parquet"
+    os.makedirs(folder)
+    for i, part in enumerate(parts):
+        schema = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()), ("vc", pa.int32())])
+        pq.write_table(pa.table([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema), f"{folder}/part-{i}.parquet")
+        os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    alarms = jobs.stream_rising_alarm(spark, f"{scratch}/data", out_dir=f"{scratch}/out", files_per_batch=1)
+    assert {tuple(r) for r in jobs.readings_too_late(spark, f"{scratch}/out").collect()} == {(4, "a", 1000, 4)}
+    assert {tuple(r) for r in alarms.collect()} == {("a", 5000), ("b", 20 * hour + 5000)}
+
+
+def test_receipt_behind_the_bound_goes_aside(spark, scratch):
+    """Made-up payments: the receipt for the first comes after both sides' times were settled."""
+    orders = [[(1, 7, "pay", "x", 0)], [(2, 8, "pay", "y", 50_000)], [(3, 9, "pay", "z", 60_000)]]
+    receipts = [[("w", "bank", 10)], [("y", "bank", 50_001)], [("x", "bank", 1)]]
+    kinds = {
+        "order_events": pa.schema([("seq", pa.int64()), ("order_id", pa.int64()), ("event_type", pa.string()), ("tx_id", pa.string()), ("event_time", pa.int64())]),
+        "receipts": pa.schema([("tx_id", pa.string()), ("pay_channel", pa.string()), ("event_time", pa.int64())]),
+    }
+    for name, parts in (("order_events", orders), ("receipts", receipts)):
+        os.makedirs(f"{scratch}/data/{name}.parquet")
+        for i, part in enumerate(parts):
+            path = f"{scratch}/data/{name}.parquet/part-{i}.parquet"
+            pq.write_table(pa.table([pa.array(c, f.type) for c, f in zip(zip(*part), kinds[name])], kinds[name]), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    rows = jobs.stream_reconcile_orders(spark, f"{scratch}/data", out_dir=f"{scratch}/out", files_per_batch=1).collect()
+    assert sorted((r.tx_id, r.status) for r in rows) == [("w", "receipt_only"), ("x", "order_only"), ("y", "matched"), ("z", "order_only")]
+    assert [(r.tx_id, r.event_time) for r in jobs.entries_too_late(spark, f"{scratch}/out").collect()] == [("x", 1)]

@@ -25,8 +25,9 @@ from pyspark.sql import SparkSession
 from tideflow.plans import clicks, orders, patterns, sensors, text, topics, windows
 from tideflow.session import configure
 from tideflow.streaming import jobs as stream_jobs
+from tideflow.streaming import sensors as sensor_streams
 
-MODULES = [sensors, windows, patterns, clicks, orders, text, topics, stream_jobs]
+MODULES = [sensors, windows, patterns, clicks, orders, text, topics, stream_jobs, sensor_streams]
 STREAMING = {
     "table_group_sum",
     "stream_channel_behavior_count",
@@ -36,15 +37,26 @@ STREAMING = {
     "sensor_filter_copy",
     "dedup_redelivered_readings",
     "streaming_word_count",
-    "stream_sensor_window_counts",
     "stream_rising_alarm",
     "stream_reconcile_orders",
 }
+SENSOR_STREAMING = {
+    "stream_sensor_monitor",
+    "stream_late_corrected_counts",
+    "stream_sensor_window_counts",
+    "stream_sliding_counts",
+    "stream_session_counts",
+    "stream_high_level_alerts",
+    "stream_broadcast_switch",
+    "proctime_timer",
+}
 
 
 def find_job(name: str):
     if name in STREAMING:
         return getattr(stream_jobs, name)
+    if name in SENSOR_STREAMING:
+        return getattr(sensor_streams, name)
     for mod in MODULES:
         fn = getattr(mod, name, None)
         if callable(fn) and not name.startswith("_"):
@@ -101,9 +113,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.appName(f"tideflow-{args.job}").getOrCreate())
     fn = find_job(args.job)
     outputs = find_outputs(args.job)
-    if args.all_outputs and (outputs is None or args.job in STREAMING):
+    if args.all_outputs and (outputs is None or args.job in STREAMING | SENSOR_STREAMING):
         raise SystemExit(f"job {args.job!r} has one output; drop --all-outputs")
-    if args.job in STREAMING:
+    if args.job in STREAMING | SENSOR_STREAMING:
         result = fn(spark, args.input, out_dir=args.work, files_per_batch=args.files_per_batch)
     elif outputs is not None and args.all_outputs:
         for i, part in enumerate(outputs(spark, args.input)):

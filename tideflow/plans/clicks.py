@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideflow.operators import eventtime as et
+from tideflow.operators.funnel import chained_firsts
 from tideflow.operators.rolling import running_distinct
 from tideflow.sources.tables import read_table
 
@@ -172,3 +173,84 @@ def channel_behavior_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 CHANNEL_BEHAVIOR_HOURLY_SQL = """
 SELECT ts - (ts % 3600000) AS hour_start, channel, behavior, count(*) AS cnt FROM app_marketing GROUP BY ALL
 """
+
+
+def category_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category its distinct viewers and buyers, and those who bought no earlier than
+    they first viewed something in it."""
+    first_view = F.min(F.when(F.col("behavior") == "pv", F.col("ts")))
+    last_buy = F.max(F.when(F.col("behavior") == "buy", F.col("ts")))
+    users = _clicks(spark, base_dir).groupBy("category_id", "user_id").agg(first_view.alias("viewed"), last_buy.alias("bought"))
+    return users.groupBy("category_id").agg(
+        F.count("viewed").alias("viewers"), F.count("bought").alias("buyers"), F.count_if(F.col("bought") >= F.col("viewed")).alias("converted")
+    )
+
+
+CATEGORY_CONVERSION_SQL = """
+WITH v AS (SELECT category_id AS c, user_id, min(ts) AS t FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL)
+SELECT b.category_id, count(DISTINCT b.user_id) FILTER (behavior = 'pv') AS viewers,
+       count(DISTINCT b.user_id) FILTER (behavior = 'buy') AS buyers,
+       count(DISTINCT b.user_id) FILTER (behavior = 'buy' AND ts >= t) AS converted
+FROM user_behavior b LEFT JOIN v ON b.category_id IS NOT DISTINCT FROM v.c AND b.user_id = v.user_id GROUP BY b.category_id
+"""
+
+
+def channel_install_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per app store the users who downloaded the app, installed it from then on, and
+    uninstalled it from then on."""
+    actions = read_table(spark, base_dir, "app_marketing")
+    steps = {"downloaded": "download", "installed": "install", "uninstalled": "uninstall"}
+    users = chained_firsts(actions, ["channel", "user_id"], "ts", {name: F.col("behavior") == value for name, value in steps.items()})
+    channels = actions.select("channel", *[F.lit(None).cast("bigint").alias(name) for name in steps]).distinct()
+    return users.select("channel", *steps).unionByName(channels).groupBy("channel").agg(*[F.count(name).alias(name) for name in steps])
+
+
+CHANNEL_INSTALL_FUNNEL_SQL = """
+WITH d AS (SELECT channel AS c, user_id AS u, min(ts) AS d FROM app_marketing WHERE behavior = 'download' GROUP BY ALL),
+i AS (SELECT c, u, min(ts) AS i FROM d JOIN app_marketing ON channel IS NOT DISTINCT FROM c AND user_id = u
+      WHERE behavior = 'install' AND ts >= d GROUP BY ALL),
+x AS (SELECT c, u, min(ts) AS x FROM i JOIN app_marketing ON channel IS NOT DISTINCT FROM c AND user_id = u
+      WHERE behavior = 'uninstall' AND ts >= i GROUP BY ALL)
+SELECT channel, (SELECT count(*) FROM d WHERE c IS NOT DISTINCT FROM channel) AS downloaded,
+       (SELECT count(*) FROM i WHERE c IS NOT DISTINCT FROM channel) AS installed,
+       (SELECT count(*) FROM x WHERE c IS NOT DISTINCT FROM channel) AS uninstalled
+FROM (SELECT DISTINCT channel FROM app_marketing)
+"""
+
+
+def hourly_installed_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per app store and hour the users who gained or lost the app from that store, and
+    how many have it at the end of the hour.  A user has it from one store at a time:
+    that of the latest install, until an uninstall.
+
+    Only a user's last action of an hour matters, so users are compared from one such
+    hour to the next."""
+    actions = read_table(spark, base_dir, "app_marketing").where(F.col("behavior").isin("install", "uninstall"))
+    state = F.struct((F.col("behavior") == "install").alias("has"), "channel")
+    hours = actions.groupBy("user_id", et.floor_to(F.col("ts"), 3_600_000).alias("hour_start")).agg(
+        F.max_by(state, F.struct("ts", "seq")).alias("now")
+    )
+    hours = hours.withColumn("before", F.lag("now").over(Window.partitionBy("user_id").orderBy("hour_start")))
+    had, has = F.coalesce(F.col("before.has"), F.lit(False)), F.col("now.has")
+    moved = ~(had & has & F.col("before.channel").eqNullSafe(F.col("now.channel")))
+    change = lambda state, side: F.when(state & moved, F.struct(F.col(f"{side}.channel").alias("channel"), F.lit(int(side == "now")).alias("gained")))
+    changes = hours.select("hour_start", F.explode(F.array_compact(F.array(change(had, "before"), change(has, "now")))).alias("change"))
+    counted = changes.groupBy("change.channel", "hour_start").agg(
+        F.sum("change.gained").alias("gained"), F.sum(1 - F.col("change.gained")).alias("lost")
+    )
+    so_far = Window.partitionBy("channel").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)  # one row an hour
+    return counted.withColumn("installed", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+
+
+HOURLY_INSTALLED_BASE_SQL = """
+WITH a AS (SELECT *, ts - ts % 3600000 AS h FROM app_marketing WHERE behavior IN ('install', 'uninstall')),
+l AS (SELECT user_id, h, arg_max({'b': behavior, 'c': channel}, (ts, seq)) AS s FROM a GROUP BY ALL),
+p AS (SELECT h, s, lag(s) OVER (PARTITION BY user_id ORDER BY h) AS q FROM l),
+c AS (
+  SELECT s.c AS channel, h, 1 AS g, 0 AS l FROM p
+  WHERE s.b = 'install' AND NOT coalesce(q.b = 'install' AND q.c IS NOT DISTINCT FROM s.c, false)
+  UNION ALL
+  SELECT q.c, h, 0, 1 FROM p WHERE q.b = 'install' AND NOT (s.b = 'install' AND q.c IS NOT DISTINCT FROM s.c)),
+n AS (SELECT channel, h AS hour_start, sum(g)::BIGINT AS gained, sum(l)::BIGINT AS lost FROM c GROUP BY ALL)
+SELECT *, (sum(gained - lost) OVER (PARTITION BY channel ORDER BY hour_start))::BIGINT AS installed FROM n
+"""

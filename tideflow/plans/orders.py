@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.operators import patterns
+from tideflow.operators.funnel import counted_before
 from tideflow.operators.joins import reconcile
 from tideflow.sources.tables import read_table
 
@@ -103,3 +104,21 @@ r AS (SELECT *, lead(seq) OVER w AS s2, lead(event_type) OVER w AS e2, lead(even
 SELECT user_id, seq AS first_seq, s2 AS second_seq, event_time AS first_time, t2 AS second_time
 FROM r WHERE event_type = 'fail' AND e2 = 'fail' AND t2 - event_time < 2
 """
+
+
+def purchases_after_login_alerts(spark: SparkSession, base_dir: str, within: int = 1800) -> DataFrame:
+    """Purchases on an account up to half an hour after a burst of failed logins, with the
+    number of such alerts in that time and the latest one's."""
+    bought = read_table(spark, base_dir, "user_behavior").where(F.col("behavior") == "buy")
+    purchases = bought.groupBy("user_id", "item_id", "category_id", "ts").agg(F.min("seq").alias("seq")).drop("category_id")
+    alerts = login_failure_alerts(spark, base_dir)
+    found = counted_before(purchases, alerts, "user_id", "seq", "ts", "second_time", within, "alerts", "last_alert")
+    return found.select("seq", "user_id", "item_id", "ts", "alerts", "last_alert")
+
+
+PURCHASES_AFTER_LOGIN_ALERTS_SQL = f"""
+WITH alert AS ({LOGIN_FAILURE_ALERTS_SQL}),
+b AS (SELECT min(seq) AS seq, user_id, item_id, category_id, ts FROM user_behavior WHERE behavior = 'buy' GROUP BY ALL)
+SELECT b.seq, b.user_id, item_id, ts, count(*) AS alerts, max(second_time) AS last_alert
+FROM b JOIN alert ON b.user_id = alert.user_id AND second_time BETWEEN ts - 1800 AND ts GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from tideflow.functions import udfs
 from tideflow.operators import alerts, rolling
 from tideflow.operators.eventtime import floor_to
 from tideflow.operators.joins import latest_control
+from tideflow.operators.scan import Agg, running
 from tideflow.sources.tables import read_table
 
 KEY = ["id"]
@@ -182,30 +183,6 @@ def event_timer(spark: SparkSession, base_dir: str) -> DataFrame:
 EVENT_TIMER_SQL = "SELECT DISTINCT id, ts + 5000 AS fire_ts FROM sensor_readings"
 
 
-def proctime_timer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pass readings through and emit, per sensor, a marker five seconds after
-    the wall-clock time at which the job processed it.
-
-    In a batch run every row is processed at the query's start time, so
-    each sensor gets one marker (timers are unique per key and instant).
-    Output: ``kind`` ('reading' or 'marker'), seq, id, ts, vc, ``at``
-    (processing time of the reading, or the marker's firing time).
-    """
-    df = _readings(spark, base_dir).withColumn("_now", F.current_timestamp())
-    rows = df.select(
-        F.lit("reading").alias("kind"), "seq", "id", "ts", "vc", F.col("_now").alias("at")
-    )
-    markers = df.select("id", "_now").distinct().select(
-        F.lit("marker").alias("kind"),
-        F.lit(None).cast("bigint").alias("seq"),
-        "id",
-        F.lit(None).cast("bigint").alias("ts"),
-        F.lit(None).cast("int").alias("vc"),
-        (F.col("_now") + F.expr("INTERVAL 5 SECONDS")).alias("at"),
-    )
-    return rows.unionByName(markers)
-
-
 def hourly_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and hour, the number of level-jump alerts and rising alarms."""
     df = _readings(spark, base_dir).select("seq", "id", "ts", "vc")
@@ -222,6 +199,29 @@ def hourly_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+SESSION_GAPS = (2_000, 3_000, 10_000, 60_000, 300_000, 1_800_000)
+
+
+def sensor_session_gaps(spark: SparkSession, base_dir: str, gaps: tuple[int, ...] = SESSION_GAPS) -> DataFrame:
+    """How many sessions each sensor has for several inactivity gaps, to compare them.
+
+    One ordered pass finds the silence before each reading; every gap then counts the
+    silences longer than itself."""
+    times = _readings(spark, base_dir).select("id", "ts").distinct()
+    silent = running(times, KEY, ["ts"], [Agg("before", "max", F.col("ts"), inclusive=False)])
+    silence = F.col("ts") - F.col("before")
+    counts = silent.groupBy("id").agg(*[(F.count_if(silence > g) + 1).alias(str(g)) for g in gaps])
+    rows = F.explode(F.array(*[F.struct(F.lit(g).cast("bigint").alias("gap_ms"), F.col(str(g)).alias("sessions")) for g in gaps]))
+    return counts.select("id", rows.alias("row")).select("id", "row.*")
+
+
+SENSOR_SESSION_GAPS_SQL = """
+WITH s AS (SELECT id, ts - lag(ts) OVER (PARTITION BY id ORDER BY ts) AS silence FROM sensor_readings)
+SELECT id, gap_ms, 1 + count(*) FILTER (silence > gap_ms) AS sessions
+FROM s, (VALUES (2000::BIGINT), (3000), (10000), (60000), (300000), (1800000)) AS g(gap_ms) GROUP BY ALL
+"""
+
+
 # ----------------------------------------------------------- dedup, routing
 
 

@@ -8,73 +8,28 @@ batches are not reprocessed and nothing is written twice.
 
 Jobs whose result Spark's own stateful operators give exactly use them:
 update-mode aggregation (counts, sums, distinct users) and exactly-once
-file sinks (ingest, topic copy).  Jobs defined by arrival order or the
-shared per-row watermark, or that must flush timers and open windows at
-the end of the input, run in ``foreachBatch`` with their state stored
-per batch id (``tideflow.sources.snapshots``), so a replayed batch
-recomputes the same state and output.  Those jobs assume each micro-batch arrives after the
-previous one in arrival order (files are added in ``seq`` order).
+file sinks (ingest, topic copy).  Jobs with state per sensor are in
+``tideflow.streaming.sensors``.  Three others, word counts, rising alarms and
+reconciliation, run in ``foreachBatch`` with their state stored per batch id
+(``tideflow.sources.snapshots``), so a replayed batch recomputes the same state
+and output.  Those assume each micro-batch arrives after the previous one in
+arrival order (files are added in ``seq`` order).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tideflow.operators import alerts
-from tideflow.operators import eventtime as et
 from tideflow.operators.joins import reconcile
 from tideflow.plans.orders import pay_entries, receipt_entries
 from tideflow.plans.text import running_word_count
 from tideflow.plans.topics import CSV_TOPIC, JSON_TOPIC, filter_copy
-from tideflow.session import run_dir
 from tideflow.sources import sinks, topics
 from tideflow.sources.tables import stream_table
 from tideflow.sources.snapshots import Snapshots
-
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def run_available(
-    writer: DataStreamWriter,
-    checkpoint: str,
-    large_state_session: SparkSession | None = None,
-) -> None:
-    """Run a streaming query over all input available now, then stop.
-
-    With ``large_state_session`` the query keeps its state in RocksDB (on
-    local disk, not the executor heap), for state that grows with the
-    data.  The provider is fixed when the query first starts and recorded
-    in its checkpoint.
-    """
-    spark = large_state_session
-    large_state = spark is not None
-    previous = None
-    if large_state:
-        previous = spark.conf.get(STATE_STORE_CONF, None)
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-    try:
-        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        if large_state:
-            if previous is None:
-                spark.conf.unset(STATE_STORE_CONF)
-            else:
-                spark.conf.set(STATE_STORE_CONF, previous)
-    try:
-        q.awaitTermination()
-    finally:
-        if q.isActive:
-            q.stop()
-    if q.exception() is not None:
-        raise q.exception()
-
-
-def _root(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir.rstrip("/") if out_dir else run_dir(spark, name)
-
+from tideflow.streaming.runs import job_root, run_available
 
 # ------------------------------------------------------ keyed update tables
 
@@ -100,7 +55,7 @@ def table_group_sum(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Sum of levels per sensor, maintained as readings stream in."""
     src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
     agg = src.groupBy("id").agg(F.sum("vc").alias("vc_sum"))
-    return _upsert_job(agg, ["id"], "id string, vc_sum bigint", _root(spark, "table-group-sum", out_dir))
+    return _upsert_job(agg, ["id"], "id string, vc_sum bigint", job_root(spark, "table-group-sum", out_dir))
 
 
 def stream_channel_behavior_count(
@@ -110,7 +65,7 @@ def stream_channel_behavior_count(
     src = stream_table(spark, base_dir, "app_marketing", files_per_batch)
     agg = src.groupBy("channel", "behavior").agg(F.count(F.lit(1)).alias("cnt"))
     return _upsert_job(
-        agg, ["channel", "behavior"], "channel string, behavior string, cnt bigint", _root(spark, "channel-counts", out_dir)
+        agg, ["channel", "behavior"], "channel string, behavior string, cnt bigint", job_root(spark, "channel-counts", out_dir)
     )
 
 
@@ -122,7 +77,7 @@ def stream_unique_visitors(
     src = stream_table(spark, base_dir, "user_behavior", files_per_batch)
     seen = src.where(F.col("behavior") == "pv").dropDuplicates(["user_id"])
     agg = seen.groupBy().agg(F.count(F.lit(1)).alias("uv"))
-    table = _upsert_job(agg, [], "uv bigint", _root(spark, "unique-visitors", out_dir), large_state=True)
+    table = _upsert_job(agg, [], "uv bigint", job_root(spark, "unique-visitors", out_dir), large_state=True)
     return spark.range(1).join(table, how="left").select(F.coalesce(F.col("uv"), F.lit(0)).alias("uv"))
 
 
@@ -149,7 +104,7 @@ def _split(messages: DataFrame, topic: str, fmt: str) -> tuple[DataFrame, DataFr
 
 
 def _ingest(spark: SparkSession, base_dir: str, topic: str, fmt: str, name: str, out_dir: str | None, files_per_batch) -> DataFrame:
-    root = _root(spark, name, out_dir)
+    root = job_root(spark, name, out_dir)
     msgs = stream_table(spark, base_dir, "sensor_messages", files_per_batch)
     ingest_topic(msgs, topic, fmt, f"{root}/table", f"{root}/quarantine", f"{root}/progress")
     return spark.read.parquet(f"{root}/table").select("partition", "offset", "id", "ts", "vc", "event_date")
@@ -168,7 +123,7 @@ def sensor_json_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
 def sensor_filter_copy(spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Continuously copy sensor_1's well-formed CSV messages to a target topic
     (malformed ones are set aside by the filter, never failing the job)."""
-    root = _root(spark, "filter-copy", out_dir)
+    root = job_root(spark, "filter-copy", out_dir)
     msgs = stream_table(spark, base_dir, "sensor_messages", files_per_batch)
     kept = filter_copy(msgs, "sensor_1").select(
         F.lit(None).cast("binary").alias("key"),
@@ -193,33 +148,30 @@ def dedup_redelivered_readings(
     """First arrival of each distinct reading (id, ts, vc), whatever order
     the files come in.
 
-    The streaming aggregate keeps the smallest seq per reading in the state
-    store.  It also reports readings that were delivered again; those already
-    emitted are left out, so each reading is emitted once.  When a later file
-    holds an earlier arrival of an emitted reading, its seq goes to a side
-    table that is applied when the output is read."""
-    root = _root(spark, "dedup", out_dir)
+    The streaming aggregate keeps, in the state store, each reading's smallest seq,
+    the times of the first and the last batch that brought it, and that of the batch
+    that brought the smallest seq.  So a batch can tell by itself which readings are new
+    and which have an earlier arrival than the one emitted; the latter go to a
+    side table that is applied when the output is read."""
+    root = job_root(spark, "dedup", out_dir)
     snaps = Snapshots(spark, root)
     src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
     reading = ["id", "ts", "vc"]
-    firsts = src.groupBy(*reading).agg(F.min("seq").alias("seq"))
+    now = F.current_timestamp()
+    firsts = src.withColumn("now", now).groupBy(*reading).agg(
+        F.min("seq").alias("seq"), F.min("now").alias("first"), F.max("now").alias("last"), F.min_by("now", "seq").alias("smallest")
+    )
     schema = "id string, ts bigint, vc int, seq bigint"
 
     def log(batch: DataFrame, batch_id: int) -> None:
         if snaps.has_output("firsts", batch_id, 0):
             return
-        emitted = snaps.output("firsts", schema)
-        if emitted.isEmpty():
-            snaps.emit("firsts", batch_id, 0, batch)
-            return
-        known = emitted.select(*[F.col(c).alias(f"known_{c}") for c in emitted.columns], F.lit(True).alias("known"))
-        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in reading]
-        found = batch.join(known, same, "left").cache()
+        batch = batch.persist()
         snaps.begin()
-        snaps.emit("firsts", batch_id, 0, found.where(F.col("known").isNull()).select(*emitted.columns))
-        snaps.emit("earlier", batch_id, 0, found.where(F.col("seq") < F.col("known_seq")).select(*emitted.columns))
+        snaps.emit("firsts", batch_id, 0, batch.where("first = last").select(*reading, "seq"))
+        snaps.emit("earlier", batch_id, 0, batch.where("first < last AND smallest = last").select(*reading, "seq"))
         snaps.commit()
-        found.unpersist()
+        batch.unpersist()
 
     run_available(
         firsts.writeStream.outputMode("update").foreachBatch(log), f"{root}/checkpoint", large_state_session=spark
@@ -242,7 +194,7 @@ def streaming_word_count(
     order with a chunked running count (a very frequent word is split
     across tasks) and adds the word's total from earlier batches, kept as
     per-word state stored per batch id."""
-    root = _root(spark, "word-count", out_dir)
+    root = job_root(spark, "word-count", out_dir)
     snaps = Snapshots(spark, root)
     totals_schema = "word string, total bigint"
 
@@ -270,7 +222,7 @@ def streaming_word_count(
     return snaps.output("occurrences", "line_no bigint, pos int, word string, cnt bigint")
 
 
-# ------------------------------------------------------- window counts
+# ------------------------------------------------------- end of input
 
 
 def _final_batch(snaps: Snapshots, name: str) -> int | None:
@@ -278,75 +230,6 @@ def _final_batch(snaps: Snapshots, name: str) -> int | None:
     return None if last is None else last[0]
 
 
-def stream_sensor_window_counts(
-    spark: SparkSession,
-    base_dir: str,
-    out_dir: str | None = None,
-    files_per_batch: int | None = None,
-    size: int = 5000,
-    delay: int = 3000,
-    flush: bool = True,
-) -> DataFrame:
-    """Per-sensor counts in 5 s windows under the shared per-row watermark
-    (3 s delay), each window appended once with its final count when it
-    closes; dropped readings go to a side table; open windows are flushed
-    at the end of the input.
-
-    State per batch: the largest event time seen and the open windows'
-    counts.  A window closes once the largest time seen reaches its end
-    plus the delay, after which every further reading for it is dropped,
-    so its count is final."""
-    root = _root(spark, "window-counts", out_dir)
-    snaps = Snapshots(spark, root)
-    open_schema = "id string, window_start bigint, cnt bigint"
-    max_schema = "m bigint"
-
-    def step(batch: DataFrame, batch_id: int, phase: int = 0) -> None:
-        if snaps.has_state("open", batch_id, phase):
-            return
-        snaps.begin()
-        prev_open = snaps.state_before("open", batch_id, phase, open_schema)
-        prev_max = snaps.state_before("max", batch_id, phase, max_schema).first()
-        prev_m = prev_max["m"] if prev_max else None
-        if phase == 0:
-            rows = et.with_max_seen(batch.select("seq", "id", "ts"), "seq", "ts")
-            rows = rows.withColumn("max_seen", F.greatest(F.col("max_seen"), F.lit(prev_m).cast("bigint")))
-            rows = rows.withColumn("window_start", et.floor_to(F.col("ts"), size)).cache()
-            dropped = F.coalesce(F.col("max_seen") >= F.col("window_start") + size + delay, F.lit(False))
-            counted = rows.where(~dropped).groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("cnt"))
-            snaps.emit(
-                "dropped", batch_id, phase, rows.where(dropped).select("seq", "id", "ts", "window_start", "max_seen")
-            )
-            batch_max = rows.agg(F.max("ts")).first()[0]
-            m = max([v for v in (prev_m, batch_max) if v is not None], default=None)
-            merged = prev_open.unionByName(counted).groupBy("id", "window_start").agg(F.sum("cnt").alias("cnt"))
-            closes = F.lit(m is not None) & (F.lit(m if m is not None else 0) >= F.col("window_start") + size + delay)
-        else:
-            m = prev_m
-            merged = prev_open
-            closes = F.lit(True)
-        merged = merged.cache()
-        snaps.emit(
-            "windows",
-            batch_id,
-            phase,
-            merged.where(closes).select("id", "window_start", (F.col("window_start") + size).alias("window_end"), "cnt"),
-        )
-        snaps.write_state("max", batch_id, phase, spark.createDataFrame([(m,)], max_schema))
-        snaps.write_state("open", batch_id, phase, merged.where(~closes))
-        snaps.commit()
-        merged.unpersist()
-        if phase == 0:
-            rows.unpersist()
-
-    src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
-    run_available(src.writeStream.foreachBatch(lambda b, i: step(b, i, 0)), f"{root}/checkpoint")
-    last = _final_batch(snaps, "open")
-    if flush and last is not None:
-        step(spark.createDataFrame([], "seq bigint, id string, ts bigint"), last, 1)
-    return snaps.output("windows", "id string, window_start bigint, window_end bigint, cnt bigint")
-
-
 # ------------------------------------------------------------ rising alarm
 
 _KEY_STATE = "id string, prev int, pending bigint, last_t bigint"
@@ -368,11 +251,12 @@ def stream_rising_alarm(
     continuing from the sensor's saved state (previous level, pending
     timer).  A pending timer fires once every reading up to its time has
     been folded.  At the end of the input the held readings are folded and
-    pending timers fire.  Exact when no reading arrives more than
-    ``disorder`` behind the largest event time seen before it.  The fold
+    pending timers fire.  A reading that arrives after its time has been folded,
+    more than ``disorder`` behind, takes no part and goes to the side table that
+    ``readings_too_late`` returns.  The fold
     is the JVM segment fold of ``rising_alarm_fold``, so no task holds a
     whole sensor's readings."""
-    root = _root(spark, "rising-alarm", out_dir)
+    root = job_root(spark, "rising-alarm", out_dir)
     snaps = Snapshots(spark, root)
     buf_schema = "seq bigint, id string, ts bigint, vc int"
 
@@ -385,6 +269,9 @@ def stream_rising_alarm(
         prev_max = snaps.state_before("max", batch_id, phase, "m bigint").first()
         prev_m = prev_max["m"] if prev_max else None
         new = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
+        folded = alerts.MIN_LONG if prev_m is None else prev_m - disorder
+        snaps.emit("too_late", batch_id, phase, new.where(F.col("ts") <= folded))
+        new = new.where(F.col("ts") > folded)
         rows = held.unionByName(new).cache()
         batch_max = new.agg(F.max("ts")).first()[0]
         m = max([v for v in (prev_m, batch_max) if v is not None], default=None)
@@ -413,6 +300,11 @@ def stream_rising_alarm(
     return snaps.output("alarms", "id string, alarm_ts bigint")
 
 
+def readings_too_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The readings that the rising-alarm job in ``out_dir`` left out as too late."""
+    return Snapshots(spark, out_dir).output("too_late", "seq bigint, id string, ts bigint, vc int")
+
+
 # ------------------------------------------------------ order reconciliation
 
 _PAY = "order_id bigint, tx_id string, pay_time bigint"
@@ -438,9 +330,10 @@ def stream_reconcile_orders(
     of a transaction id lies ``within`` behind the horizon: the largest event
     time seen in the stream that is further behind, minus ``disorder``.  Then the transaction's rows are
     emitted and its keys remembered for ``2 * disorder`` so that
-    re-delivered rows are not reported again.  The end of the input flushes
-    all waiting entries."""
-    root = _root(spark, "reconcile", out_dir)
+    re-delivered rows are not reported again.  Rows that arrive behind the horizon may
+    have lost their partner; they go to the side table that ``entries_too_late``
+    returns.  The end of the input flushes all waiting entries."""
+    root = job_root(spark, "reconcile", out_dir)
     snaps = Snapshots(spark, root)
     pays_stream = stream_table(spark, base_dir, "order_events", files_per_batch).select(
         F.lit("pay").alias("kind"), "order_id", "event_type", "tx_id", F.lit(None).cast("string").alias("pay_channel"), "event_time"
@@ -463,8 +356,14 @@ def stream_reconcile_orders(
         pend_rec = snaps.state_before("rec", batch_id, phase, _REC)
         done_pay = snaps.state_before("done_pay", batch_id, phase, _DONE_PAY)
         done_rec = snaps.state_before("done_rec", batch_id, phase, _DONE_REC)
-        batch = batch.cache()
-        seen = batch.select("kind", "event_time").unionByName(snaps.state_before("max", batch_id, phase, "kind string, event_time bigint"))
+        before = snaps.state_before("max", batch_id, phase, "kind string, event_time bigint")
+        reached = [r["event_time"] for r in before.collect()]  # one for each of the two streams
+        settled = min(reached) - disorder if len(reached) == 2 else alerts.MIN_LONG
+        arrived = batch.cache()
+        relevant = (F.col("kind") == "receipt") | (F.col("event_type") == "pay")
+        snaps.emit("too_late", batch_id, phase, arrived.where(relevant & (F.col("event_time") <= settled)))
+        seen = arrived.select("kind", "event_time").unionByName(before)
+        batch = arrived.where(F.col("event_time") > settled)
         newest = seen.groupBy("kind").agg(F.max("event_time").alias("event_time")).cache()
         times = [r["event_time"] for r in newest.collect()]  # one for each of the two streams
         flush = phase == 1
@@ -523,7 +422,7 @@ def stream_reconcile_orders(
         snaps.write_state("rec", batch_id, phase, wait_rec.select("tx_id", "receipt_time", "pay_channel"))
         snaps.write_state("pay", batch_id, phase, wait_pay.select("order_id", "tx_id", "pay_time"))
         snaps.commit()
-        for cached in (batch, newest, pays, recs, final_pay, final_rec):
+        for cached in (arrived, newest, pays, recs, final_pay, final_rec):
             cached.unpersist()
 
     run_available(events.writeStream.foreachBatch(lambda b, i: step(b, i, 0)), f"{root}/checkpoint")
@@ -535,6 +434,12 @@ def stream_reconcile_orders(
     )
 
 
+def entries_too_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Payments and receipts that the reconciliation in ``out_dir`` left out as too late."""
+    columns = "kind string, order_id bigint, event_type string, tx_id string, pay_channel string, event_time bigint"
+    return Snapshots(spark, out_dir).output("too_late", columns)
+
+
 STREAM_RECONCILE_ORDERS_SQL = """
 WITH p AS (SELECT order_id, tx_id, min(event_time) AS pay_time FROM order_events WHERE event_type = 'pay' GROUP BY ALL),
 r AS (
