@@ -9,6 +9,10 @@ from tideflow.session import shared_dir
 from tideflow.sources import topics
 
 GOOD = [
+    ('{"id":"a","ts":1,"vc":2,"x":1,"x":2}', "a", 1, 2),
+    ('{"id":"a","ts":-0,"vc":-999999999}', "a", 0, -999999999),
+    ('{"id":"a","ts":1772409600123,"vc":null}', "a", 1772409600123, None),
+    ('{"id":"a\\"b","ts":1,"vc":2147483647}', 'a"b', 1, 2147483647),
     ('{"id":"a","ts":1,"vc":2}', "a", 1, 2),
     (' {"vc":null, "ts":-5, "id":"é", "other":[1,{"x":2}]} ', "é", -5, None),
     ('{"id":"a","ts":1772409600123000000}', "a", 1772409600123000000, None),
@@ -22,6 +26,10 @@ BAD = [
     '[{"id":"a","ts":1,"vc":2}]',
     '{"id":"a","ts":"1","vc":2}',
     '{"id":7,"ts":1}',
+    '{"id":"a","ts":01,"vc":2}',
+    '{"id":"a","ts":1,"vc":2147483648}',
+    '{"id":"","ts":1,"vc":2}',
+    '{"id":"a","ts":1,"vc":2}\n{',
     "",
     None,
 ]
@@ -32,7 +40,7 @@ def test_json_messages(spark):
     parsed = topics.parse_topic(spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary"), "t", "json")
     good = topics.typed_readings(parsed).orderBy("offset").collect()
     assert [(r.id, r.ts, r.vc) for r in good] == [g[1:] for g in GOOD]
-    assert [r.event_date for r in good] == [dt.date(1970, 1, 1), dt.date(1969, 12, 31), None]
+    assert [r.event_date for r in good] == [dt.date(1970, 1, 1)] * 2 + [dt.date(2026, 3, 2)] + [dt.date(1970, 1, 1)] * 2 + [dt.date(1969, 12, 31), None]
     assert topics.quarantined(parsed).count() == len(BAD)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tideflow.sources.tables import SCHEMAS
 
 INT_RE = r"^-?[0-9]+\z"
+#: The usual form of a JSON reading: three fields in a fixed order, without escapes or blanks between them.
+PLAIN_READING = r'^\{"id":"([^"\\\x00-\x1f]+)","ts":(-?(?:0|[1-9][0-9]{0,17})),"vc":(-?(?:0|[1-9][0-9]{0,8})|null)\}\z'
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -59,7 +61,8 @@ def parse_json_value(value: Column) -> Column:
     fitting bigint; ``vc`` a JSON integer fitting int, null or absent.
     Key order, white space and other fields do not matter.  Uses Spark's
     variant type, which keeps each field's JSON type, so ``"37"`` and
-    ``37.0`` are told apart from ``37``.
+    ``37.0`` are told apart from ``37``.  Of a repeated field the last one counts.
+    Most messages have one plain form, which a pattern reads faster.
 
     The parser stops behind the first complete value.  So the message is parsed
     as the first of two array elements; the second is its own hash, which is
@@ -67,8 +70,14 @@ def parse_json_value(value: Column) -> Column:
     """
     text = value.cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    usual = F.struct(
+        F.lit(True).alias("ok"),
+        F.regexp_extract(text, PLAIN_READING, 1).alias("id"),
+        F.regexp_extract(text, PLAIN_READING, 2).try_cast("bigint").alias("ts"),
+        F.regexp_extract(text, PLAIN_READING, 3).try_cast("int").alias("vc"),
+    )
     # The one-element array binds the parsed pair, so each message is parsed once.
-    return F.transform(F.array(F.struct(pair.alias("pair"), F.md5(text).alias("hash"))), _json_reading)[0]
+    return F.when(text.rlike(PLAIN_READING), usual).otherwise(F.transform(F.array(F.struct(pair.alias("pair"), F.md5(text).alias("hash"))), _json_reading)[0])
 
 
 def _json_reading(bound: Column) -> Column:
