@@ -160,7 +160,7 @@ def times_or_more_within(
     d = df.where(cond).select(*key, F.col(time).alias("t"), F.col(tie).alias("s"), F.lit(True).alias("_h"))
     same: list[str] = []
     if stop is not None:
-        d = df.select(
+        d = df.where(cond | stop).select(
             *key,
             F.col(time).alias("t"),
             F.col(tie).alias("s"),
@@ -175,8 +175,9 @@ def times_or_more_within(
         F.array_sort(F.collect_list(F.struct(F.col("bt").alias("t"), F.col("bs").alias("s")))).alias("_run")
     )
     runs = runs.where(F.size("_run") >= min_count)
-    rows = F.explode(F.transform(F.sequence(F.lit(min_count), F.size("_run")), lambda n: F.slice("_run", 1, n)))
-    return _matches(runs.select(*key, rows.alias("_rows")), key, F.col("_rows"))
+    # One row per length first, so that no row holds all prefixes of a run.
+    lengths = runs.select(*key, "_run", F.explode(F.sequence(F.lit(min_count), F.size("_run"))).alias("_n"))
+    return _matches(lengths.select(*key, F.slice("_run", F.lit(1), F.col("_n")).alias("_rows")), key, F.col("_rows"))
 
 
 def followed_by_any_within(
@@ -199,7 +200,7 @@ def followed_by_first(df: DataFrame, key: Sequence[str], time: str, tie: str, fi
     """``begin(first).followedBy(then)``: each ``first`` row with the first
     later ``then`` row of its key; rows between are skipped."""
     key = list(key)
-    d = _flags(df, {"_a": first, "_b": then})
+    d = _flags(df.where(first | then), {"_a": first, "_b": then})
     nxt = running(
         d,
         key,

@@ -127,8 +127,7 @@ LATEST_SCHEMA = "id string, seq bigint, ts bigint, vc int"
 
 def sensor_latest_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Each sensor's latest reading by (ts, seq), kept in a keyed table
-    that readings are merged into batch by batch (the last batch twice, to
-    show that a repeated merge changes nothing)."""
+    that readings are merged into batch by batch."""
     df = read_table(spark, base_dir, "sensor_readings").select("id", "seq", "ts", "vc")
     lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
     path = run_dir(spark, "latest")
@@ -137,7 +136,7 @@ def sensor_latest_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -
     width = (hi - lo) // batches + 1
     bounds = [(lo + i * width, lo + (i + 1) * width) for i in range(batches)]
     result = None
-    for start, end in bounds + [bounds[-1]]:
+    for start, end in bounds:
         batch = df.where((F.col("seq") >= start) & (F.col("seq") < end))
         result = sinks.merge_latest(spark, path, batch, ["id"], ["ts", "seq"], LATEST_SCHEMA)
     return result

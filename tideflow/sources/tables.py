@@ -5,8 +5,6 @@ Schemas are fixed when a job is built and never inferred from the data.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tideflow.session import configure
@@ -49,26 +47,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def _is_single_file(path: str) -> bool:
-    """True for a table stored as one local file; tables on distributed
-    storage are folders of parts."""
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" in local:
-        return False
-    return os.path.isfile(local)
-
-
 def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one table as a stream of its files, with its declared schema.
 
-    A table stored as a folder of parts streams that folder; a table stored
-    as a single file streams its parent folder filtered to that file name.
+    The table may be a folder of parts or a single file, in any store.  Spark streams
+    a single file only if a pattern leads to it, so the path is given as one.
     """
     configure(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(base_dir, name)
-    if not _is_single_file(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
