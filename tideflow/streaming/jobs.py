@@ -8,9 +8,9 @@ batches are not reprocessed and nothing is written twice.
 
 Jobs whose result Spark's own stateful operators give exactly use them:
 update-mode aggregation (counts, sums, distinct users) and exactly-once
-file sinks (ingest, topic copy).  Jobs with state per sensor are in
-``tideflow.streaming.sensors``.  Three others, word counts, rising alarms and
-reconciliation, run in ``foreachBatch`` with their state stored per batch id
+file sinks (ingest, topic copy).  Word counts keep their totals there too, through
+``tideflow.streaming.keyed``, as do the jobs in ``tideflow.streaming.sensors``.  Two
+others, rising alarms and reconciliation, run in ``foreachBatch`` with their state stored per batch id
 (``tideflow.sources.snapshots``), so a replayed batch recomputes the same state
 and output.  Those assume each micro-batch arrives after the previous one in
 arrival order (files are added in ``seq`` order).
@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from tideflow.operators import alerts
 from tideflow.operators.joins import reconcile
 from tideflow.plans.orders import pay_entries, receipt_entries
-from tideflow.plans.text import running_word_count
+from tideflow.plans.text import words
 from tideflow.plans.topics import CSV_TOPIC, JSON_TOPIC, filter_copy
 from tideflow.sources import sinks, topics
 from tideflow.sources.tables import stream_table
 from tideflow.sources.snapshots import Snapshots
+from tideflow.streaming.keyed import run_keyed, written
+from tideflow.streaming.processors import WordTotals
 from tideflow.streaming.runs import job_root, run_available
 
 # ------------------------------------------------------ keyed update tables
@@ -186,40 +188,18 @@ def dedup_redelivered_readings(
 
 
 def streaming_word_count(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, shares: int = 64
 ) -> DataFrame:
-    """Running count per word at each occurrence over a stream of lines.
-
-    Each micro-batch numbers its occurrences per word in (line_no, pos)
-    order with a chunked running count (a very frequent word is split
-    across tasks) and adds the word's total from earlier batches, kept as
-    per-word state stored per batch id."""
+    """Running count per word at each occurrence over a stream of lines, in
+    (line_no, pos) order.  The words are dealt to ``shares`` by their hash; each share
+    keeps the totals of its words in Spark's state store."""
     root = job_root(spark, "word-count", out_dir)
-    snaps = Snapshots(spark, root)
-    totals_schema = "word string, total bigint"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if snaps.has_state("totals", batch_id, 0):
-            return
-        snaps.begin()
-        totals = snaps.state_before("totals", batch_id, 0, totals_schema)
-        occ = running_word_count(batch.select("line_no", "line")).cache()
-        numbered = occ.join(totals, "word", "left").select(
-            "line_no", "pos", "word", (F.col("cnt") + F.coalesce(F.col("total"), F.lit(0))).alias("cnt")
-        )
-        snaps.emit("occurrences", batch_id, 0, numbered)
-        new_totals = (
-            totals.unionByName(occ.groupBy("word").agg(F.count(F.lit(1)).alias("total")))
-            .groupBy("word")
-            .agg(F.sum("total").alias("total"))
-        )
-        snaps.write_state("totals", batch_id, 0, new_totals)
-        snaps.commit()
-        occ.unpersist()
-
-    lines = stream_table(spark, base_dir, "word_lines", files_per_batch)
-    run_available(lines.writeStream.foreachBatch(step), f"{root}/checkpoint")
-    return snaps.output("occurrences", "line_no bigint, pos int, word string, cnt bigint")
+    occurrences = words(stream_table(spark, base_dir, "word_lines", files_per_batch)).select(
+        F.pmod(F.xxhash64("word"), F.lit(shares)).cast("int").alias("share"), "line_no", "pos", "word"
+    )
+    schema = "line_no bigint, pos int, word string, cnt bigint"
+    run_keyed(occurrences, "share", WordTotals(), schema, root)
+    return written(spark, root, schema)
 
 
 # ------------------------------------------------------- end of input
