@@ -178,3 +178,20 @@ def test_receipt_behind_the_bound_goes_aside(spark, scratch):
     rows = jobs.stream_reconcile_orders(spark, f"{scratch}/data", out_dir=f"{scratch}/out", files_per_batch=1).collect()
     assert sorted((r.tx_id, r.status) for r in rows) == [("w", "receipt_only"), ("x", "order_only"), ("y", "matched"), ("z", "order_only")]
     assert [(r.tx_id, r.event_time) for r in jobs.entries_too_late(spark, f"{scratch}/out").collect()] == [("x", 1)]
+
+
+def test_cli_copy_between_stored_topics(spark, sf01, scratch):
+    from tideflow import cli
+    from tideflow.plans import topics
+
+    split_tables(sf01, f"{scratch}/data", ["sensor_messages"], 2)
+    args = ["copy", "--sensor", "sensor_2", "--target-topic", "second", "--topic-location", f"{scratch}/data/sensor_messages.parquet",
+            "--target-location", f"{scratch}/copied", "--progress", f"{scratch}/progress"]
+    cli.main(args)
+    cli.main(args)
+    got = spark.read.parquet(f"{scratch}/copied")
+    want = topics.filter_copy(spark.read.parquet(f"{sf01}/sensor_messages.parquet"), "sensor_2")
+    assert {r.topic for r in got.select("topic").distinct().collect()} == {"second"}
+    assert_same(got.selectExpr("src_partition", "src_offset", "string(value) AS value").toPandas(), want.toPandas())
+    with pytest.raises(SystemExit):
+        cli.main(args[:5] + args[-2:])

@@ -3,6 +3,8 @@
     python -m tideflow.cli JOB --input DIR --output DIR [--work DIR] [--all-outputs DIR]
     python -m tideflow.cli ingest --format json|csv --topic-location DIR --table DIR \
         --quarantine DIR --progress DIR [--kafka-servers HOSTS --kafka-topic NAME]
+    python -m tideflow.cli copy --sensor NAME --target-topic NAME --progress DIR \
+        (--topic-location DIR --target-location DIR | --kafka-servers HOSTS) [--kafka-topic NAME]
 
 ``--input`` holds the event tables (``<name>.parquet``), or text files
 for ``text_file_word_count``; the result is written as Parquet to
@@ -12,7 +14,8 @@ each of them to ``--all-outputs``/``output<i>`` when given.  Streaming jobs keep
 their checkpoints, state and sink tables under ``--work`` (default: a new
 folder under ``spark.checkpoint.dir``); running them again with the same
 ``--work`` resumes where they stopped.  ``ingest`` validates a sensor
-topic into a table by day plus a quarantine table, exactly once.
+topic into a table by day plus a quarantine table, exactly once.  ``copy`` copies
+one sensor's CSV messages to another topic.
 """
 
 from __future__ import annotations
@@ -95,6 +98,25 @@ def ingest(argv: list[str]) -> None:
     stream_jobs.ingest_topic(messages, args.kafka_topic or topic, args.format, args.table, args.quarantine, args.progress)
 
 
+def copy(argv: list[str]) -> None:
+    from tideflow.sources.topics import read_topic
+
+    ap = argparse.ArgumentParser(prog="tideflow.cli copy")
+    for name in ("--sensor", "--target-topic", "--progress"):
+        ap.add_argument(name, required=True)
+    for name in ("--topic-location", "--target-location", "--kafka-servers"):
+        ap.add_argument(name, default=None)
+    ap.add_argument("--kafka-topic", default=stream_jobs.CSV_TOPIC)
+    args = ap.parse_args(argv)
+    if not args.kafka_servers and not (args.topic_location and args.target_location):
+        ap.error("give --kafka-servers, or both --topic-location and --target-location")
+    spark = configure(SparkSession.builder.appName("tideflow-copy").getOrCreate())
+    broker = {"kafka.bootstrap.servers": args.kafka_servers} if args.kafka_servers else {}
+    source = broker | {"subscribe": args.kafka_topic} if broker else {}
+    messages = read_topic(spark, args.topic_location, source, stream=True)
+    stream_jobs.copy_sensor(messages, args.kafka_topic, args.sensor, args.target_topic, args.progress, args.target_location, broker)
+
+
 def main(argv: list[str] | None = None) -> None:
     import sys
 
@@ -102,6 +124,9 @@ def main(argv: list[str] | None = None) -> None:
     if argv and argv[0] == "ingest":
         ingest(argv[1:])
         return
+    if argv and argv[0] == "copy":
+        copy(argv[1:])
+        return
     ap = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     ap.add_argument("job")
     ap.add_argument("--input", required=True)

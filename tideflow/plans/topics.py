@@ -44,10 +44,10 @@ def merge_sensor_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.unionByName(js).unionByName(cs)
 
 
-def filter_copy(messages: DataFrame, sensor: str) -> DataFrame:
+def filter_copy(messages: DataFrame, sensor: str, topic: str = CSV_TOPIC) -> DataFrame:
     """Well-formed CSV messages of one sensor, rewritten plainly as
     ``id,ts,vc`` with their source position."""
-    parsed = topics.parse_topic(messages, CSV_TOPIC, "csv")
+    parsed = topics.parse_topic(messages, topic, "csv")
     kept = parsed.where(F.col("parsed.ok") & (F.col("parsed.id") == sensor))
     return kept.select(
         F.col("partition").alias("src_partition"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tideflow.operators.scan import Agg, running
 from tideflow.sources.snapshots import Snapshots
@@ -46,6 +47,15 @@ def write_topic(messages: DataFrame, location: str, topic: str, options: dict |
         out.write.mode("append").parquet(location)
 
 
+def stream_topic(messages: DataFrame, location: str | None, options: dict | None = None) -> DataStreamWriter:
+    """A writer that appends a stream of messages (``key``, ``value``, ``topic``) to a
+    broker when ``kafka.bootstrap.servers`` is given, else to a stored topic table."""
+    options = dict(options or {})
+    if "kafka.bootstrap.servers" in options:
+        return messages.select("key", "value", "topic").writeStream.format("kafka").options(**options)
+    return messages.writeStream.format("parquet").option("path", location)
+
+
 def row_positions(df: DataFrame, order: str, out: str = "_pos") -> DataFrame:
     """Dense 0-based position of each row in ``order`` (unique), computed
     as a chunked running count rather than a single-partition window."""

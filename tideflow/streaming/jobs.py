@@ -122,19 +122,28 @@ def sensor_json_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     return _ingest(spark, base_dir, JSON_TOPIC, "json", "json-ingest", out_dir, files_per_batch)
 
 
-def sensor_filter_copy(spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Continuously copy sensor_1's well-formed CSV messages to a target topic
-    (malformed ones are set aside by the filter, never failing the job)."""
-    root = job_root(spark, "filter-copy", out_dir)
-    msgs = stream_table(spark, base_dir, "sensor_messages", files_per_batch)
-    kept = filter_copy(msgs, "sensor_1").select(
+def copy_sensor(
+    messages: DataFrame, source: str, sensor: str, target: str, progress: str, location: str | None = None, options: dict | None = None
+) -> None:
+    """Copy one sensor's well-formed CSV messages from the topic ``source`` to ``target``, on
+    a broker if ``options`` name one, else stored at ``location``.  A broker may get
+    messages twice when a failed batch is repeated; a stored topic gets each once."""
+    kept = filter_copy(messages, sensor, source).select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
-        F.lit("sensor-csv-sensor_1").alias("topic"),
+        F.lit(target).alias("topic"),
         "src_partition",
         "src_offset",
     )
-    run_available(kept.writeStream.format("parquet").option("path", f"{root}/topic"), f"{root}/checkpoint")
+    run_available(sinks.stream_topic(kept, location, options), progress)
+
+
+def sensor_filter_copy(spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Continuously copy sensor_1's well-formed CSV messages to a target topic
+    (malformed ones are set aside by the filter, never failing the job)."""
+    root = job_root(spark, "filter-copy", out_dir)
+    msgs = stream_table(spark, base_dir, "sensor_messages", files_per_batch)
+    copy_sensor(msgs, CSV_TOPIC, "sensor_1", "sensor-csv-sensor_1", f"{root}/checkpoint", f"{root}/topic")
     aside = topics.quarantined(topics.parse_topic(msgs, CSV_TOPIC, "csv"))
     run_available(aside.writeStream.format("parquet").option("path", f"{root}/aside"), f"{root}/checkpoint-aside")
     back = spark.read.parquet(f"{root}/topic")
