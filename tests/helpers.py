@@ -10,6 +10,7 @@ import pandas as pd
 
 TABLES = [
     "sensor_readings",
+    "sensor_arrivals",
     "sensor_messages",
     "word_lines",
     "user_behavior",

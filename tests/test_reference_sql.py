@@ -9,11 +9,12 @@ import os
 import pytest
 
 from helpers import assert_same, duck
-from tideflow.plans import clicks, orders, patterns, sensors, text, topics, windows
+from tideflow.plans import clicks, monitoring, orders, patterns, sensors, text, topics, windows
 from tideflow.streaming import jobs
+from tideflow.streaming import orders as order_streams
 from tideflow.streaming import sensors as sensor_streams
 
-BATCH_MODULES = [sensors, windows, patterns, clicks, orders, text, topics]
+BATCH_MODULES = [sensors, monitoring, windows, patterns, clicks, orders, text, topics]
 
 
 def _pairs(modules):
@@ -37,7 +38,8 @@ STREAM_PAIRS = [
     pytest.param(jobs.dedup_redelivered_readings, sensors.DEDUP_REDELIVERED_READINGS_SQL, id="dedup_redelivered_readings"),
     pytest.param(jobs.streaming_word_count, text.STREAMING_WORD_COUNT_SQL, id="streaming_word_count"),
     pytest.param(sensor_streams.stream_sensor_window_counts, windows.TUMBLING_WINDOW_COUNT_SQL, id="stream_sensor_window_counts"),
-    pytest.param(jobs.stream_reconcile_orders, jobs.STREAM_RECONCILE_ORDERS_SQL, id="stream_reconcile_orders"),
+    pytest.param(jobs.stream_topic_hourly_levels, jobs.STREAM_TOPIC_HOURLY_LEVELS_SQL, id="stream_topic_hourly_levels"),
+    pytest.param(order_streams.stream_reconcile_orders, order_streams.STREAM_RECONCILE_ORDERS_SQL, id="stream_reconcile_orders"),
 ]
 
 
@@ -57,3 +59,9 @@ def test_batch_job_on_odd_tables(spark, data_dir, fn, sql):
 def test_stream_job_matches_reference_sql(spark, data_dir, folder, fn, sql):
     base = os.path.join(data_dir, folder)
     assert_same(fn(spark, base).toPandas(), duck(base, sql))
+
+
+@pytest.mark.parametrize("fn,sql", _pairs([monitoring]))
+def test_monitoring_with_split_sensors(spark, data_dir, small_chunks, fn, sql):
+    small = os.path.join(data_dir, "sf0.001")
+    assert_same(fn(spark, small).toPandas(), duck(small, sql))

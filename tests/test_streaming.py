@@ -13,6 +13,7 @@ import pytest
 from helpers import assert_same
 from tideflow.plans import clicks, orders, sensors, text, windows
 from tideflow.streaming import jobs
+from tideflow.streaming import orders as order_streams
 from tideflow.streaming import sensors as sensor_streams
 
 PARTS = 4
@@ -99,13 +100,26 @@ def test_reconcile_orders_many_batches(spark, sf01, scratch):
     # Two order files against five receipt files: one stream runs ahead of the other.
     split_tables(sf01, data, ["order_events"], 2, keep=1)
     split_tables(sf01, data, ["receipts"], 5, keep=3)
-    jobs.stream_reconcile_orders(spark, data, out_dir=f"{scratch}/out", files_per_batch=1)
+    order_streams.stream_reconcile_orders(spark, data, out_dir=f"{scratch}/out", files_per_batch=1)
     split_tables(sf01, data, ["order_events"], 2)
     split_tables(sf01, data, ["receipts"], 5)
-    got = jobs.stream_reconcile_orders(spark, data, out_dir=f"{scratch}/out", files_per_batch=1).toPandas()
+    got = order_streams.stream_reconcile_orders(spark, data, out_dir=f"{scratch}/out", files_per_batch=1).toPandas()
     from helpers import duck
 
-    assert_same(got, duck(sf01, jobs.STREAM_RECONCILE_ORDERS_SQL))
+    assert_same(got, duck(sf01, order_streams.STREAM_RECONCILE_ORDERS_SQL))
+
+
+def test_hourly_levels_many_batches(spark, sf01, scratch):
+    data = f"{scratch}/data"
+    split_tables(sf01, data, ["sensor_messages"], 3, keep=2)
+    jobs.stream_topic_hourly_levels(spark, data, out_dir=f"{scratch}/out", files_per_batch=1)
+    split_tables(sf01, data, ["sensor_messages"], 3)
+    got = jobs.stream_topic_hourly_levels(spark, data, out_dir=f"{scratch}/out", files_per_batch=1).toPandas()
+    from helpers import duck
+
+    assert_same(got, duck(sf01, jobs.STREAM_TOPIC_HOURLY_LEVELS_SQL))
+    good = duck(sf01, f"SELECT count(*) AS n FROM ({jobs.SENSOR_CSV_INGEST_SQL})").n[0] + duck(sf01, f"SELECT count(*) AS n FROM ({jobs.SENSOR_JSON_INGEST_SQL})").n[0]
+    assert good + spark.read.parquet(f"{scratch}/out/quarantine").count() == spark.read.parquet(f"{sf01}/sensor_messages.parquet").count()
 
 
 def test_ingest_resume_writes_each_message_once(spark, sf01, scratch):
@@ -161,10 +175,10 @@ def test_readings_behind_the_bound_go_aside(spark, scratch):
     assert {tuple(r) for r in alarms.collect()} == {("a", 5000), ("b", 20 * hour + 5000)}
 
 
-def test_receipt_behind_the_bound_goes_aside(spark, scratch):
-    """Made-up payments: the receipt for the first comes after both sides' times were settled."""
-    orders = [[(1, 7, "pay", "x", 0)], [(2, 8, "pay", "y", 50_000)], [(3, 9, "pay", "z", 60_000)]]
-    receipts = [[("w", "bank", 10)], [("y", "bank", 50_001)], [("x", "bank", 1)]]
+def test_receipt_after_its_transaction_was_reported(spark, scratch):
+    """Made-up payments: the receipt for the first comes after both sides' times have passed."""
+    orders = [[(1, 7, "pay", "x", 0)], [(2, 8, "pay", "y", 50_000)], [(3, 9, "pay", "z", 60_000)], [(4, 10, "pay", "v", 61_000)]]
+    receipts = [[("w", "bank", 10)], [("y", "bank", 50_001)], [("v", "bank", 61_000)], [("x", "bank", 1)]]
     kinds = {
         "order_events": pa.schema([("seq", pa.int64()), ("order_id", pa.int64()), ("event_type", pa.string()), ("tx_id", pa.string()), ("event_time", pa.int64())]),
         "receipts": pa.schema([("tx_id", pa.string()), ("pay_channel", pa.string()), ("event_time", pa.int64())]),
@@ -175,9 +189,10 @@ def test_receipt_behind_the_bound_goes_aside(spark, scratch):
             path = f"{scratch}/data/{name}.parquet/part-{i}.parquet"
             pq.write_table(pa.table([pa.array(c, f.type) for c, f in zip(zip(*part), kinds[name])], kinds[name]), path)
             os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    rows = jobs.stream_reconcile_orders(spark, f"{scratch}/data", out_dir=f"{scratch}/out", files_per_batch=1).collect()
-    assert sorted((r.tx_id, r.status) for r in rows) == [("w", "receipt_only"), ("x", "order_only"), ("y", "matched"), ("z", "order_only")]
-    assert [(r.tx_id, r.event_time) for r in jobs.entries_too_late(spark, f"{scratch}/out").collect()] == [("x", 1)]
+    rows = order_streams.stream_reconcile_orders(spark, f"{scratch}/data", out_dir=f"{scratch}/out", files_per_batch=1).collect()
+    assert sorted((r.tx_id, r.status) for r in rows) == [("v", "matched"), ("w", "receipt_only"), ("x", "matched"), ("y", "matched"), ("z", "order_only")]
+    reported = spark.read.parquet(f"{scratch}/out/table").where("tx_id = 'x'").collect()
+    assert "order_only" in {r.status for r in reported}  # written while its receipt was missing
 
 
 def test_cli_copy_between_stored_topics(spark, sf01, scratch):

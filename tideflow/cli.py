@@ -25,12 +25,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tideflow.plans import clicks, orders, patterns, sensors, text, topics, windows
+from tideflow.plans import clicks, monitoring, orders, patterns, sensors, text, topics, windows
 from tideflow.session import configure
 from tideflow.streaming import jobs as stream_jobs
+from tideflow.streaming import orders as order_streams
 from tideflow.streaming import sensors as sensor_streams
 
-MODULES = [sensors, windows, patterns, clicks, orders, text, topics, stream_jobs, sensor_streams]
+MODULES = [sensors, monitoring, windows, patterns, clicks, orders, text, topics, stream_jobs, sensor_streams]
 STREAMING = {
     "table_group_sum",
     "stream_channel_behavior_count",
@@ -41,8 +42,9 @@ STREAMING = {
     "dedup_redelivered_readings",
     "streaming_word_count",
     "stream_rising_alarm",
-    "stream_reconcile_orders",
+    "stream_topic_hourly_levels",
 }
+ORDER_STREAMING = {"stream_reconcile_orders"}
 SENSOR_STREAMING = {
     "stream_sensor_monitor",
     "stream_late_corrected_counts",
@@ -60,6 +62,8 @@ def find_job(name: str):
         return getattr(stream_jobs, name)
     if name in SENSOR_STREAMING:
         return getattr(sensor_streams, name)
+    if name in ORDER_STREAMING:
+        return getattr(order_streams, name)
     for mod in MODULES:
         fn = getattr(mod, name, None)
         if callable(fn) and not name.startswith("_"):
@@ -138,9 +142,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.appName(f"tideflow-{args.job}").getOrCreate())
     fn = find_job(args.job)
     outputs = find_outputs(args.job)
-    if args.all_outputs and (outputs is None or args.job in STREAMING | SENSOR_STREAMING):
+    if args.all_outputs and (outputs is None or args.job in STREAMING | SENSOR_STREAMING | ORDER_STREAMING):
         raise SystemExit(f"job {args.job!r} has one output; drop --all-outputs")
-    if args.job in STREAMING | SENSOR_STREAMING:
+    if args.job in STREAMING | SENSOR_STREAMING | ORDER_STREAMING:
         result = fn(spark, args.input, out_dir=args.work, files_per_batch=args.files_per_batch)
     elif outputs is not None and args.all_outputs:
         for i, part in enumerate(outputs(spark, args.input)):

@@ -132,7 +132,7 @@ def sensor_latest_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -
     lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
     path = run_dir(spark, "latest")
     if lo is None:
-        return sinks.read_keyed(spark, path, LATEST_SCHEMA)
+        return spark.createDataFrame([], LATEST_SCHEMA)
     width = (hi - lo) // batches + 1
     bounds = [(lo + i * width, lo + (i + 1) * width) for i in range(batches)]
     result = None

@@ -7,12 +7,12 @@ a path it did not create in the same call.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tideflow.operators.scan import Agg, running
-from tideflow.sources.snapshots import Snapshots
 
 
 def delimited_line(cols: list[Column], sep: str) -> Column:
@@ -66,17 +66,17 @@ def row_positions(df: DataFrame, order: str, out: str = "_pos") -> DataFrame:
 # ------------------------------------------------------------ keyed tables
 
 
-def _versions(spark: SparkSession, path: str) -> Snapshots:
-    return Snapshots(spark, path)
+def read_keyed(spark: SparkSession, path: str, key: list[str], order: list[str], schema: str) -> DataFrame:
+    """The current content of a keyed table: per key, the row with the greatest ``order``."""
+    try:
+        merged = spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # nothing has been merged yet
+        return spark.createDataFrame([], schema)
+    return latest_rows(merged, key, order)
 
 
-def read_keyed(spark: SparkSession, path: str, schema: str, snaps: Snapshots | None = None) -> DataFrame:
-    """The current content of a keyed table (its newest committed version)."""
-    snaps = snaps or _versions(spark, path)
-    last = snaps.last_state_id("table")
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return snaps.state_before("table", last[0] + 1, 0, schema)
+def latest_rows(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("_r")).select("_r.*")
 
 
 def merge_latest(
@@ -85,16 +85,10 @@ def merge_latest(
     """Upsert ``batch`` into the keyed table at ``path``: per key, the row
     with the greatest ``order`` wins, whether it is old or new.
 
-    Each merge writes a new complete version (copy on write) and never
-    touches older ones, so a failed merge leaves the table as it was, and
-    merging the same batch again yields the same content.
+    A merge writes only the batch's own latest rows and reads nothing; readers pick
+    the winner of each key.  So merging the same batch again, also after a merge that
+    failed half-way, changes nothing.
     """
-    rank = F.struct(*[F.col(c) for c in order])
-    cols = [c.split()[0] for c in schema.split(",")]
-    snaps = _versions(spark, path)
-    last = snaps.last_state_id("table")
-    current = read_keyed(spark, path, schema, snaps).select(*cols)
-    both = current.unionByName(batch.select(*cols))
-    merged = both.groupBy(*key).agg(F.max_by(F.struct(*cols), rank).alias("_r")).select("_r.*")
-    snaps.write_state("table", (last[0] + 1) if last else 1, 0, merged)
-    return read_keyed(spark, path, schema, snaps)
+    cols = [c.split()[0] for c in schema.split(", ")]
+    latest_rows(batch.select(*cols), key, order).write.mode("append").parquet(path)
+    return read_keyed(spark, path, key, order, schema)

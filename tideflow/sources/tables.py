@@ -12,6 +12,8 @@ from tideflow.session import configure
 SCHEMAS = {
     # Water-level readings: arrival position, sensor name, event time (ms), level.
     "sensor_readings": "seq bigint, id string, ts bigint, vc int",
+    # When each reading came in, in epoch ms, under the reading's seq.
+    "sensor_arrivals": "seq bigint, arrived_at bigint",
     # Broker records in the broker's own layout.
     "sensor_messages": (
         "key binary, value binary, topic string, partition int, offset bigint, "

@@ -9,11 +9,10 @@ batches are not reprocessed and nothing is written twice.
 Jobs whose result Spark's own stateful operators give exactly use them:
 update-mode aggregation (counts, sums, distinct users) and exactly-once
 file sinks (ingest, topic copy).  Word counts keep their totals there too, through
-``tideflow.streaming.keyed``, as do the jobs in ``tideflow.streaming.sensors``.  Two
-others, rising alarms and reconciliation, run in ``foreachBatch`` with their state stored per batch id
-(``tideflow.sources.snapshots``), so a replayed batch recomputes the same state
-and output.  Those assume each micro-batch arrives after the previous one in
-arrival order (files are added in ``seq`` order).
+``tideflow.streaming.keyed``, as do the jobs in ``tideflow.streaming.sensors`` and
+``tideflow.streaming.orders``.  Rising alarms run in ``foreachBatch`` with one row per
+sensor stored per batch id (``tideflow.sources.snapshots``), so a replayed batch
+recomputes the same state and output.
 """
 
 from __future__ import annotations
@@ -22,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.operators import alerts
-from tideflow.operators.joins import reconcile
-from tideflow.plans.orders import pay_entries, receipt_entries
+from tideflow.operators.eventtime import floor_to
 from tideflow.plans.text import words
-from tideflow.plans.topics import CSV_TOPIC, JSON_TOPIC, filter_copy
+from tideflow.plans.topics import CSV_TOPIC, JSON_TOPIC, SENSOR_CSV_INGEST_SQL, SENSOR_JSON_INGEST_SQL, filter_copy
 from tideflow.sources import sinks, topics
 from tideflow.sources.tables import stream_table
 from tideflow.sources.snapshots import Snapshots
@@ -37,20 +35,22 @@ from tideflow.streaming.runs import job_root, run_available
 
 
 def _upsert_job(updates: DataFrame, key: list[str], schema: str, root: str, large_state: bool = False) -> DataFrame:
-    """Stream update-mode rows into a keyed table; the newest batch wins."""
+    """Stream update-mode rows into a keyed table; the newest batch wins.  A batch writes
+    only the keys that it changes, and writing it again changes nothing."""
     spark = updates.sparkSession
     table = f"{root}/table"
     full_schema = schema + ", _batch bigint"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_latest(spark, table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), key, ["_batch"], full_schema)
+        # Every key comes once in a batch, so its rows are written as they are.
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
 
     run_available(
         updates.writeStream.outputMode("update").foreachBatch(upsert),
         f"{root}/checkpoint",
         large_state_session=spark if large_state else None,
     )
-    return sinks.read_keyed(spark, table, full_schema).drop("_batch")
+    return sinks.read_keyed(spark, table, key, ["_batch"], full_schema).drop("_batch")
 
 
 def table_group_sum(spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -150,6 +150,33 @@ def sensor_filter_copy(spark: SparkSession, base_dir: str, out_dir: str | None =
     return back.select("src_partition", "src_offset", F.col("value").cast("string").alias("value"))
 
 
+def stream_topic_hourly_levels(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Hourly levels per sensor from the messages of both topics, corrected by messages of any
+    lateness; a reading sent twice counts once.  Malformed messages go to <out_dir>/quarantine."""
+    root = job_root(spark, "hourly-levels", out_dir)
+    messages = stream_table(spark, base_dir, "sensor_messages", files_per_batch)
+    (csv, bad_csv), (json, bad_json) = _split(messages, CSV_TOPIC, "csv"), _split(messages, JSON_TOPIC, "json")
+    bad = bad_csv.unionByName(bad_json).writeStream.format("parquet").option("path", f"{root}/quarantine")
+    run_available(bad, f"{root}/checkpoint-quarantine")
+    readings = csv.unionByName(json).select("id", "ts", "vc").dropDuplicates(["id", "ts", "vc"])
+    hours = readings.groupBy("id", floor_to(F.col("ts"), 3_600_000).alias("hour_start")).agg(
+        F.count("*").alias("readings"), F.min("vc").alias("min_vc"), F.max("vc").alias("max_vc"), F.avg("vc").alias("avg_vc"),
+        F.max_by("vc", F.when(F.col("vc").isNotNull(), F.struct("ts", "vc"))).alias("last_vc"),
+    )
+    schema = "id string, hour_start bigint, readings bigint, min_vc int, max_vc int, avg_vc double, last_vc int"
+    return _upsert_job(hours, ["id", "hour_start"], schema, root, large_state=True)
+
+
+STREAM_TOPIC_HOURLY_LEVELS_SQL = f"""
+WITH r AS (SELECT id, ts, vc FROM ({SENSOR_CSV_INGEST_SQL}) UNION SELECT id, ts, vc FROM ({SENSOR_JSON_INGEST_SQL}))
+SELECT id, ts - (ts % 3600000 + 3600000) % 3600000 AS hour_start, count(*) AS readings, min(vc) AS min_vc, max(vc) AS max_vc,
+       avg(vc) AS avg_vc, arg_max(vc, (ts, vc)) FILTER (vc IS NOT NULL) AS last_vc
+FROM r GROUP BY ALL
+"""
+
+
 # ------------------------------------------------------------------- dedup
 
 
@@ -254,32 +281,33 @@ def stream_rising_alarm(
             return
         snaps.begin()
         keys = snaps.state_before("keys", batch_id, phase, _KEY_STATE)
-        held = snaps.state_before("held", batch_id, phase, buf_schema)
         prev_max = snaps.state_before("max", batch_id, phase, "m bigint").first()
         prev_m = prev_max["m"] if prev_max else None
         new = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
         folded = alerts.MIN_LONG if prev_m is None else prev_m - disorder
         snaps.emit("too_late", batch_id, phase, new.where(F.col("ts") <= folded))
         new = new.where(F.col("ts") > folded)
-        rows = held.unionByName(new).cache()
+        new = new.persist()
         batch_max = new.agg(F.max("ts")).first()[0]
         m = max([v for v in (prev_m, batch_max) if v is not None], default=None)
-        if phase == 1:
-            horizon, ready, keep = None, rows, rows.limit(0)
-        else:
+        # Each reading is stored once; a batch reads back those whose time has come with it.
+        waiting = snaps.output("readings", buf_schema).where(F.col("ts") > folded)
+        ready = waiting.unionByName(new)
+        horizon = None
+        if phase == 0:
             horizon = m - disorder if m is not None else alerts.MIN_LONG
-            ready, keep = rows.where(F.col("ts") <= horizon), rows.where(F.col("ts") > horizon)
+            ready = ready.where(F.col("ts") <= horizon)
         alarms, new_keys, segments = alerts.rising_alarm_fold(
             ready, ["id"], "ts", "seq", "vc", hold, state=keys, horizon=horizon
         )
         segments.persist()
         snaps.emit("alarms", batch_id, phase, alarms)
         snaps.write_state("max", batch_id, phase, spark.createDataFrame([(m,)], "m bigint"))
-        snaps.write_state("held", batch_id, phase, keep)
+        snaps.emit("readings", batch_id, phase, new)
         snaps.write_state("keys", batch_id, phase, new_keys.select("id", "prev", "pending", "last_t"))
         snaps.commit()
         segments.unpersist()
-        rows.unpersist()
+        new.unpersist()
 
     src = stream_table(spark, base_dir, "sensor_readings", files_per_batch)
     run_available(src.writeStream.foreachBatch(lambda b, i: step(b, i, 0)), f"{root}/checkpoint")
@@ -292,154 +320,3 @@ def stream_rising_alarm(
 def readings_too_late(spark: SparkSession, out_dir: str) -> DataFrame:
     """The readings that the rising-alarm job in ``out_dir`` left out as too late."""
     return Snapshots(spark, out_dir).output("too_late", "seq bigint, id string, ts bigint, vc int")
-
-
-# ------------------------------------------------------ order reconciliation
-
-_PAY = "order_id bigint, tx_id string, pay_time bigint"
-_REC = "tx_id string, receipt_time bigint, pay_channel string"
-_DONE_PAY = "order_id bigint, tx_id string, t bigint"
-_DONE_REC = "tx_id string, pay_channel string, t bigint"
-
-
-def stream_reconcile_orders(
-    spark: SparkSession,
-    base_dir: str,
-    out_dir: str | None = None,
-    files_per_batch: int | None = None,
-    within: int = 300,
-    disorder: int = 3600,
-    flush: bool = True,
-) -> DataFrame:
-    """Match payments to receipts on transaction id within ``within``
-    seconds, from two streams, reporting unmatched entries once their time
-    has passed.
-
-    Entries wait in state until no partner can still arrive: every entry
-    of a transaction id lies ``within`` behind the horizon: the largest event
-    time seen in the stream that is further behind, minus ``disorder``.  Then the transaction's rows are
-    emitted and its keys remembered for ``2 * disorder`` so that
-    re-delivered rows are not reported again.  Rows that arrive behind the horizon may
-    have lost their partner; they go to the side table that ``entries_too_late``
-    returns.  The end of the input flushes all waiting entries."""
-    root = job_root(spark, "reconcile", out_dir)
-    snaps = Snapshots(spark, root)
-    pays_stream = stream_table(spark, base_dir, "order_events", files_per_batch).select(
-        F.lit("pay").alias("kind"), "order_id", "event_type", "tx_id", F.lit(None).cast("string").alias("pay_channel"), "event_time"
-    )
-    rec_stream = stream_table(spark, base_dir, "receipts", files_per_batch).select(
-        F.lit("receipt").alias("kind"),
-        F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("string").alias("event_type"),
-        "tx_id",
-        "pay_channel",
-        "event_time",
-    )
-    events = pays_stream.unionByName(rec_stream)
-
-    def step(batch: DataFrame, batch_id: int, phase: int = 0) -> None:
-        if snaps.has_state("pay", batch_id, phase):
-            return
-        snaps.begin()
-        pend_pay = snaps.state_before("pay", batch_id, phase, _PAY)
-        pend_rec = snaps.state_before("rec", batch_id, phase, _REC)
-        done_pay = snaps.state_before("done_pay", batch_id, phase, _DONE_PAY)
-        done_rec = snaps.state_before("done_rec", batch_id, phase, _DONE_REC)
-        before = snaps.state_before("max", batch_id, phase, "kind string, event_time bigint")
-        reached = [r["event_time"] for r in before.collect()]  # one for each of the two streams
-        settled = min(reached) - disorder if len(reached) == 2 else alerts.MIN_LONG
-        arrived = batch.cache()
-        relevant = (F.col("kind") == "receipt") | (F.col("event_type") == "pay")
-        snaps.emit("too_late", batch_id, phase, arrived.where(relevant & (F.col("event_time") <= settled)))
-        seen = arrived.select("kind", "event_time").unionByName(before)
-        batch = arrived.where(F.col("event_time") > settled)
-        newest = seen.groupBy("kind").agg(F.max("event_time").alias("event_time")).cache()
-        times = [r["event_time"] for r in newest.collect()]  # one for each of the two streams
-        flush = phase == 1
-        horizon = min(times) - disorder if (len(times) == 2 and not flush) else None
-
-        new_pay = pay_entries(batch.where(F.col("kind") == "pay"))
-        pays = new_pay.unionByName(pend_pay).groupBy("order_id", "tx_id").agg(F.min("pay_time").alias("pay_time"))
-        pays = pays.join(done_pay, ["order_id", "tx_id"], "left_anti")
-        new_rec = receipt_entries(batch.where(F.col("kind") == "receipt").select("tx_id", "pay_channel", "event_time"))
-        both_rec = new_rec.unionByName(pend_rec)
-        named = both_rec.where(F.col("tx_id") != "").groupBy("tx_id").agg(
-            F.min("receipt_time").alias("receipt_time"),
-            F.min_by("pay_channel", F.struct("receipt_time", "pay_channel")).alias("pay_channel"),
-        )
-        empty = both_rec.where(F.col("tx_id") == "").distinct()
-        recs = named.unionByName(empty).join(
-            done_rec.select("tx_id", "pay_channel", F.col("t").alias("receipt_time")),
-            ["tx_id", "pay_channel", "receipt_time"],
-            "left_anti",
-        )
-        recs = recs.join(done_rec.where(F.col("tx_id") != "").select("tx_id"), "tx_id", "left_anti").cache()
-        pays = pays.cache()
-
-        if flush:
-            final_pay, final_rec = pays, recs
-            wait_pay, wait_rec = pays.limit(0), recs.limit(0)
-        elif horizon is None:
-            final_pay, final_rec = pays.limit(0), recs.limit(0)
-            wait_pay, wait_rec = pays, recs
-        else:
-            latest = (
-                pays.where(F.col("tx_id") != "").select("tx_id", F.col("pay_time").alias("t"))
-                .unionByName(recs.where(F.col("tx_id") != "").select("tx_id", F.col("receipt_time").alias("t")))
-                .groupBy("tx_id").agg(F.max("t").alias("_last"))
-            )
-            ready_tx = latest.where(F.col("_last") + within <= horizon).select("tx_id")
-            final_pay = pays.where((F.col("tx_id") == "") & (F.col("pay_time") <= horizon)).unionByName(
-                pays.join(ready_tx, "tx_id", "left_semi")
-            )
-            final_rec = recs.where((F.col("tx_id") == "") & (F.col("receipt_time") <= horizon)).unionByName(
-                recs.join(ready_tx, "tx_id", "left_semi")
-            )
-            wait_pay = pays.join(final_pay.select("order_id", "tx_id"), ["order_id", "tx_id"], "left_anti")
-            wait_rec = recs.join(final_rec.select("tx_id", "pay_channel", "receipt_time"), ["tx_id", "pay_channel", "receipt_time"], "left_anti")
-        final_pay, final_rec = final_pay.cache(), final_rec.cache()
-        snaps.emit("rows", batch_id, phase, reconcile(final_pay, final_rec, within=within))
-        keep_after = None if horizon is None else horizon - 2 * disorder
-        new_done_pay = done_pay.unionByName(final_pay.select("order_id", "tx_id", F.col("pay_time").alias("t")))
-        new_done_rec = done_rec.unionByName(final_rec.select("tx_id", "pay_channel", F.col("receipt_time").alias("t")))
-        if keep_after is not None:
-            new_done_pay = new_done_pay.where(F.col("t") >= keep_after)
-            new_done_rec = new_done_rec.where(F.col("t") >= keep_after)
-        snaps.write_state("max", batch_id, phase, newest)
-        snaps.write_state("done_pay", batch_id, phase, new_done_pay)
-        snaps.write_state("done_rec", batch_id, phase, new_done_rec)
-        snaps.write_state("rec", batch_id, phase, wait_rec.select("tx_id", "receipt_time", "pay_channel"))
-        snaps.write_state("pay", batch_id, phase, wait_pay.select("order_id", "tx_id", "pay_time"))
-        snaps.commit()
-        for cached in (arrived, newest, pays, recs, final_pay, final_rec):
-            cached.unpersist()
-
-    run_available(events.writeStream.foreachBatch(lambda b, i: step(b, i, 0)), f"{root}/checkpoint")
-    last = _final_batch(snaps, "pay")
-    if flush and last is not None:
-        step(spark.createDataFrame([], events.schema), last, 1)
-    return snaps.output(
-        "rows", "tx_id string, order_id bigint, pay_time bigint, pay_channel string, receipt_time bigint, status string"
-    )
-
-
-def entries_too_late(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Payments and receipts that the reconciliation in ``out_dir`` left out as too late."""
-    columns = "kind string, order_id bigint, event_type string, tx_id string, pay_channel string, event_time bigint"
-    return Snapshots(spark, out_dir).output("too_late", columns)
-
-
-STREAM_RECONCILE_ORDERS_SQL = """
-WITH p AS (SELECT order_id, tx_id, min(event_time) AS pay_time FROM order_events WHERE event_type = 'pay' GROUP BY ALL),
-r AS (
-  SELECT tx_id, min(event_time) AS receipt_time, arg_min(pay_channel, (event_time, pay_channel)) AS pay_channel
-  FROM receipts WHERE tx_id <> '' GROUP BY tx_id
-  UNION ALL
-  SELECT DISTINCT tx_id, event_time AS receipt_time, pay_channel FROM receipts WHERE tx_id = ''),
-p2 AS (SELECT *, CASE WHEN tx_id <> '' THEN tx_id END AS k FROM p),
-r2 AS (SELECT *, CASE WHEN tx_id <> '' THEN tx_id END AS k FROM r)
-SELECT coalesce(p2.tx_id, r2.tx_id) AS tx_id, p2.order_id, p2.pay_time, r2.pay_channel, r2.receipt_time,
-       CASE WHEN p2.order_id IS NOT NULL AND r2.tx_id IS NOT NULL THEN 'matched'
-            WHEN r2.tx_id IS NULL THEN 'order_only' ELSE 'receipt_only' END AS status
-FROM p2 FULL OUTER JOIN r2 ON p2.k = r2.k AND abs(r2.receipt_time - p2.pay_time) <= 300
-"""
