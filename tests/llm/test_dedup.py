@@ -7,6 +7,7 @@ from tests.llm.conftest import ASCII_LOWER, words
 
 from tideflow.llm import lines, simhash, substrings, vectors
 from tideflow.llm.components import components
+from tideflow.llm.rolling import word_hashes
 
 BLANKS = " \t\n\x0b\f\r"
 
@@ -59,6 +60,17 @@ def test_null_ids_and_repeated_rows(spark):
     assert near == [(-1, 4), (4, 4), (4, 4), (9, 4)]
 
 
+def test_windows_of_equal_rolling_hash(spark):
+    """Two long words made to have the same rolling hash are still different words."""
+    ones = [bin(i).count("1") % 2 for i in range(2048)]
+    first, second = ("".join("ab"[bit ^ turn] for bit in ones) for turn in (0, 1))
+    hashes, _ = word_hashes([first.encode(), second.encode()])
+    assert hashes[0] == hashes[1]
+    rest = " ".join(f"w{i}" for i in range(19))
+    rows = spark.createDataFrame([(1, f"{first} {rest}"), (2, f"{second} {rest}"), (3, f"{first} {rest}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in substrings.remove_repeats(rows, 20).collect()} == {1: 0, 2: 0, 3: 20}
+
+
 def fingerprint(text):
     own = words(text.translate(ASCII_LOWER))
     shingles = [" ".join(own[i : i + 3]) for i in range(len(own) - 2)] or ([" ".join(own)] if own else [])

@@ -7,8 +7,8 @@ further up in the same document.  Every word covered by a repeated window goes.
 1. Each task hashes all windows of its texts with a rolling hash and sends
    only their slots in a wide table, two bytes each.  Slots hit twice make up
    a filter of bounded size.
-2. Windows that pass the filter are counted in Spark by their full hash; each
-   hash keeps its first occurrence.
+2. Windows that pass the filter are counted in Spark by their full hash and a second
+   hash of their text; each pair of hashes keeps its first occurrence.
 3. A document loses the words of all its filtered windows that are not such a
    first occurrence; neighbouring windows merge into one removed interval.
 
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,16 +105,33 @@ def _passes(marks: np.ndarray, filter_bits: int, hashes: np.ndarray) -> np.ndarr
     return (marks[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _text_checks(texts: list[bytes], text: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
+    """32 bits from the words of each window themselves, unrelated to their rolling hash.
+
+    Windows come text by text; ``start`` is their first word."""
+    found: list[int] = []
+    cuts = np.searchsorted(text, np.arange(len(texts) + 1))
+    for row in np.unique(text).tolist():
+        own = start[cuts[row] : cuts[row + 1]]
+        pieces = texts[row].split()
+        plain = b" ".join(pieces)
+        places = np.cumsum([0, *(len(p) + 1 for p in pieces)])
+        found += [xxhash.xxh3_64_intdigest(plain[a:b]) & 0xFFFFFFFF for a, b in zip(places[own].tolist(), (places[own + width] - 1).tolist())]
+    return np.array(found, dtype=np.uint32).view(np.int32)
+
+
 def _suspects(filter_data, filter_bits: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.frombuffer(filter_data.value, dtype=np.uint8)
         for batch in slices(batches, "text"):
-            words, bounds = word_hashes(batch.column("text").to_pylist())
+            texts = batch.column("text").to_pylist()
+            words, bounds = word_hashes(texts)
             hashes, text, start = window_hashes(words, bounds, width)
             hit = _passes(marks, filter_bits, hashes)
+            check = _text_checks(texts, text[hit], start[hit], width)
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_pydict(
-                {"hash": hashes[hit].view(np.int64), "id": ids[text[hit]].astype(np.int64), "start": start[hit].astype(np.int32)}
+                {"hash": hashes[hit].view(np.int64), "check": check, "id": ids[text[hit]].astype(np.int64), "start": start[hit].astype(np.int32)}
             )
 
     return run
@@ -173,7 +191,8 @@ def remove_repeats(docs: DataFrame, width: int = 20, max_filter_bits: int = 28)
 
     Null and empty texts have no words.  Rows sharing a doc_id count as one
     document, so passages repeated only between them stay.  A null doc_id
-    comes before all others.  Windows are compared by 64-bit hashes.
+    comes before all others.  Windows are compared by 96 bits of two
+    unrelated hashes.
     """
     spark = prepare(docs.sparkSession)
     texts = docs.select(id_key().alias("id"), text_bytes().alias("text"))
@@ -195,8 +214,8 @@ def remove_repeats(docs: DataFrame, width: int = 20, max_filter_bits: int = 28)
     filter_data = spark.sparkContext.broadcast(marks.tobytes())
 
     firsts = (
-        texts.mapInArrow(_suspects(filter_data, filter_bits, width), "hash long, id long, start int")
-        .groupBy("hash")
+        texts.mapInArrow(_suspects(filter_data, filter_bits, width), "hash long, check int, id long, start int")
+        .groupBy("hash", "check")
         .agg(F.min(F.struct("id", "start")).alias("first"))
         .groupBy(F.col("first.id").alias("first_id"))
         .agg(F.collect_list("first.start").alias("firsts"))
