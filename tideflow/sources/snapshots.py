@@ -26,6 +26,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMITS_SCHEMA = "kind string, name string, batch bigint, phase int, dir string"
 
@@ -113,3 +114,9 @@ class Snapshots:
         last = max(batch for batch, _ in found)
         found = {k: v for k, v in found.items() if k[1] == 0 or k[0] == last}
         return self.spark.read.schema(schema).parquet(*[found[k] for k in sorted(found)])
+
+    def stream(self, name: str, schema: str) -> DataFrame:
+        """The rows emitted under ``name`` so far as a stream, one copy per batch."""
+        folders = [folder.rsplit("/", 1)[1] for folder in self._committed("out", name).values()]
+        rows = self.spark.readStream.schema(schema).parquet(f"{self.root}/out/{name}/*")
+        return rows.where(F.element_at(F.split("_metadata.file_path", "/"), -2).isin(folders))
