@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tideflow.operators import eventtime, scan
 from tideflow.operators.scan import Agg, Chunking, following, running
 
 ROW = st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.one_of(st.none(), st.integers(-5, 5)))
@@ -118,3 +119,18 @@ def test_stray_times_leave_hot_keys_split(spark, small_chunks):
     assert sum(sizes) == len(times) and max(sizes) <= 30
     ordered = with_chunks(df, [], plan_chunks(df, "ts")).orderBy("ts").select("_chunk").collect()
     assert [r[0] for r in ordered] == sorted(r[0] for r in ordered)
+
+
+def test_rows_of_a_task_do_not_grow_with_the_input(spark, monkeypatch):
+    """Sessions of many sensors, one of them with a tenth of all readings."""
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 500)
+    spark.conf.set("tideflow.scan.rowsPerChunk", "500")
+    try:
+        most = []
+        for count in (10_000, 40_000):
+            readings = spark.range(count).selectExpr("id AS seq", "if(id % 10 = 0, 0, id % 1000) AS key", "id * 10 AS ts")
+            found = eventtime.sessions(readings, ["key"], "ts", "seq", 3000)
+            most.append(found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        assert max(most) <= 3_000
+    finally:
+        spark.conf.unset("tideflow.scan.rowsPerChunk")
