@@ -29,6 +29,15 @@ def test_ids_of_odd_texts(tokenizer):
     assert own.encode([t.encode() for t in texts]) == [ids_of(tokenizer, t) for t in texts]
 
 
+def test_accented_texts_are_encoded_whole(tokenizer):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        own = ByteTokenizer(file.read())
+    letters = "".join(map(chr, range(0xC0, 0x250)))
+    texts = [letters, " ".join(letters), "Straße  élève\n naïve, 3×4 ÷ œuvre's", f"{letters}.\n\n {letters} 12"]
+    assert own.encode([t.encode() for t in texts]) == [ids_of(tokenizer, t) for t in texts]
+    assert not own._later.values([])  # no word had to be looked up
+
+
 @pytest.mark.parametrize("group", [7, 20_000])
 def test_whole_documents_in_few_sequences(corpus, texts, tokenizer, group):
     length = 256

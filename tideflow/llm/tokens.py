@@ -108,10 +108,14 @@ def byte_vocabulary(definition: str) -> list[bytes]:
 _BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: ASCII and the accented Latin letters, which are letters in every version of Unicode.
+_LATIN = re.compile("[\x00-\x7f\u00c0-\u024f]*")
+
+
 class ByteLevelIds:
     """Ids of short texts by a byte-level tokenizer.
 
-    ASCII texts take a faster encoder with the same vocabulary, all others the
+    Latin texts take a faster encoder with the same vocabulary, all others the
     tokenizer itself, as the two may know different versions of Unicode.  Special
     tokens inside a text count as such, or as plain text.
     """
@@ -122,25 +126,43 @@ class ByteLevelIds:
         self._tokenizer = load_tokenizer(definition)
         self._tokenizer.encode_special_tokens = special_as_text
         ranks = {token: i for i, token in enumerate(byte_vocabulary(definition)) if token}
-        self._plain = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._encoding = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
         self._special = [] if special_as_text else [t["content"] for t in json.loads(definition)["added_tokens"]]
 
+    def is_plain(self, text: str) -> bool:
+        """Whether the faster encoder gives the tokenizer's ids."""
+        return (text.isascii() or _LATIN.fullmatch(text) is not None) and not any(s in text for s in self._special)
+
+    def packed(self, text: str) -> bytes:
+        """Packed ids of a plain text of any length."""
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+
     def __call__(self, texts: list[str]) -> list[list[int]]:
-        fast = [t.isascii() and not any(s in t for s in self._special) for t in texts]
+        fast = [self.is_plain(t) for t in texts]
         rest = iter(self._tokenizer.encode_batch_fast([t for t, f in zip(texts, fast) if not f], add_special_tokens=False))
-        return [self._plain(t) if f else next(rest).ids for t, f in zip(texts, fast)]
+        return [self._encoding.encode_ordinary(t) if f else next(rest).ids for t, f in zip(texts, fast)]
 
 
 class ByteTokenizer:
-    """Packed ids of UTF-8 texts, for byte-level tokenizers, which keep all white space."""
+    """Packed ids of UTF-8 texts, for byte-level tokenizers, which keep all white space.
+
+    Plain texts are encoded whole, others word by word."""
 
     def __init__(self, definition: str):
-        ids = ByteLevelIds(definition)
+        self._ids = ids = ByteLevelIds(definition)
         self._first = Remembered(lambda words: map(packed, ids(words)))
         self._later = Remembered(lambda words: map(packed, ids([" " + w for w in words])))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [split_words(t.decode("utf-8", "replace")) for t in texts]
+        decoded = [t.decode("utf-8", "replace") for t in texts]
+        whole = [self._ids.packed(t) if self._ids.is_plain(t) else None for t in decoded]
+        rest = iter(self._by_words([t for t, ids in zip(decoded, whole) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in whole]
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
+        if not texts:
+            return []
+        split = [split_words(t) for t in texts]
         firsts = [[words.pop(0)] for words in split]
         first, later = self._first.values(firsts), self._later.values(split)
         return [first[head] + b"".join(map(later.__getitem__, words)) for (head,), words in zip(firsts, split)]
