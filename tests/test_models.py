@@ -15,6 +15,7 @@ import pytest
 
 from tideflow.plans import clicks, patterns, sensors, topics, windows
 from tideflow.streaming import jobs
+from tideflow.streaming import sensors as sensor_streams
 
 
 def _readings(base: str) -> pd.DataFrame:
@@ -207,7 +208,7 @@ def test_proctime_line_count_law(spark, sf01):
 
 
 def test_proctime_timer_markers(spark, sf01):
-    res = sensors.proctime_timer(spark, sf01).toPandas()
+    res = sensor_streams.proctime_timer(spark, sf01).toPandas()
     readings = res[res["kind"] == "reading"]
     markers = res[res["kind"] == "marker"]
     assert len(readings) == len(_readings(sf01))
