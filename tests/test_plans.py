@@ -81,3 +81,9 @@ def test_pattern_condition_reaches_scan(spark, sf01):
 def test_top_k_limited_before_shuffle(spark, sf01, fn):
     text = plan_text(fn(spark, sf01))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_session_scans_set_their_number_of_tasks(spark, sf01, small_chunks):
+    """Spark must not join the partitions that a session scan sorts."""
+    plan = windows.session_window_count(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= 2
