@@ -65,3 +65,16 @@ def test_stream_job_matches_reference_sql(spark, data_dir, folder, fn, sql):
 def test_monitoring_with_split_sensors(spark, data_dir, small_chunks, fn, sql):
     small = os.path.join(data_dir, "sf0.001")
     assert_same(fn(spark, small).toPandas(), duck(small, sql))
+
+
+@pytest.mark.parametrize(
+    "fn,sql",
+    [
+        pytest.param(windows.session_window_count, windows.SESSION_WINDOW_COUNT_SQL, id="session_window_count"),
+        pytest.param(windows.sql_session_sum, windows.SQL_SESSION_SUM_SQL, id="sql_session_sum"),
+        pytest.param(clicks.user_sessions, clicks.USER_SESSIONS_SQL, id="user_sessions"),
+    ],
+)
+def test_sessions_over_several_chunks(spark, data_dir, small_chunks, fn, sql):
+    small = os.path.join(data_dir, "sf0.001")
+    assert_same(fn(spark, small).toPandas(), duck(small, sql))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tideflow.operators import eventtime, scan
 from tideflow.operators.scan import Agg, Chunking, following, running
+from tideflow.plans import windows
 
 ROW = st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.one_of(st.none(), st.integers(-5, 5)))
 
@@ -134,3 +135,21 @@ def test_rows_of_a_task_do_not_grow_with_the_input(spark, monkeypatch):
         assert max(most) <= 3_000
     finally:
         spark.conf.unset("tideflow.scan.rowsPerChunk")
+
+
+def test_session_counts_of_a_task_do_not_grow_with_the_input(spark, monkeypatch, tmp_path):
+    """Sensor 0 sends a tenth of all readings without a pause; every other reading is a session of its own."""
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 500)
+    spark.conf.set("tideflow.scan.rowsPerChunk", "500")
+    try:
+        for count in (10_000, 40_000):
+            readings = spark.range(count).selectExpr(
+                "id AS seq", "CAST(if(id % 10 = 0, 0, id % 1000) AS string) AS id", "id * 10 AS ts", "1 AS vc"
+            )
+            readings.write.parquet(f"{tmp_path}/{count}/sensor_readings.parquet")
+            found = windows.session_window_count(spark, f"{tmp_path}/{count}")
+            assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 3_000
+            assert found.where("id = '0'").collect() == [("0", 0, (count - 10) * 10 + 3_000, count // 10)]
+            assert found.where("id <> '0' AND cnt = 1 AND session_end = session_start + 3000").count() == count * 9 // 10
+    finally:
+        spark.conf.unset("tideflow.scan.rowsPerChunk")

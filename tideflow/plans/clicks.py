@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tideflow.operators import eventtime as et
 from tideflow.operators.funnel import chained_firsts
 from tideflow.operators.rolling import running_distinct
+from tideflow.operators.scan import Agg
 from tideflow.sources.tables import read_table
 
 
@@ -100,13 +101,14 @@ def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions of each user separated by 30 minutes of inactivity, with
     event, view and purchase counts."""
     clicks = _clicks(spark, base_dir).select("seq", "user_id", "behavior", "ts")
-    s = et.sessions(clicks, ["user_id"], "ts", "seq", 1800)
-    return s.groupBy("user_id", "session_start").agg(
-        (F.max("ts") + 1800).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("behavior") == "pv").alias("pv"),
-        F.count_if(F.col("behavior") == "buy").alias("buys"),
-    )
+    totals = [
+        Agg("_last", "max", F.col("ts")),
+        Agg("events", "count", F.lit(1)),
+        Agg("pv", "count", F.when(F.col("behavior") == "pv", 1)),
+        Agg("buys", "count", F.when(F.col("behavior") == "buy", 1)),
+    ]
+    s = et.session_totals(clicks, ["user_id"], "ts", "seq", 1800, totals)
+    return s.select("user_id", "session_start", (F.col("_last") + 1800).alias("session_end"), "events", "pv", "buys")
 
 
 USER_SESSIONS_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.operators import eventtime as et
+from tideflow.operators.scan import Agg
 from tideflow.sources.tables import read_table
 
 SIZE, DELAY, LATENESS = 5000, 3000, 3000
@@ -59,10 +60,9 @@ SLIDING_WINDOW_COUNT_SQL = _WINDOW_COUNT_SQL.format(size=6000, slide=3000, delay
 
 def session_window_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings per sensor session; a session ends after 3 s without readings."""
-    df = et.sessions(_readings(spark, base_dir).select("seq", "id", "ts"), ["id"], "ts", "seq", 3000)
-    return df.groupBy("id", "session_start").agg(
-        (F.max("ts") + F.lit(3000)).alias("session_end"), F.count(F.lit(1)).alias("cnt")
-    )
+    totals = [Agg("_last", "max", F.col("ts")), Agg("cnt", "count", F.lit(1))]
+    s = et.session_totals(_readings(spark, base_dir).select("seq", "id", "ts"), ["id"], "ts", "seq", 3000, totals)
+    return s.select("id", "session_start", (F.col("_last") + F.lit(3000)).alias("session_end"), "cnt")
 
 
 SESSION_WINDOW_COUNT_SQL = """
@@ -120,9 +120,9 @@ SQL_HOP_SUM_SQL = _SQL_WINDOW_SUM_SQL.format(size=3, slide=2)
 def sql_session_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of levels per sensor session of second-precision event time, 2 s gap."""
     df = _seconds(_readings(spark, base_dir).select("seq", "id", "ts", "vc"))
-    s = et.sessions(df, ["id"], "t_s", "seq", 2)
-    agg = s.groupBy("id", "session_start").agg(F.max("t_s").alias("_last"), F.sum("vc").alias("vc_sum"))
-    return agg.select(
+    totals = [Agg("_last", "max", F.col("t_s")), Agg("vc_sum", "sum", F.col("vc"))]
+    s = et.session_totals(df, ["id"], "t_s", "seq", 2, totals)
+    return s.select(
         "id",
         F.timestamp_seconds("session_start").alias("session_start"),
         F.timestamp_seconds(F.col("_last") + 2).alias("session_end"),
